@@ -88,39 +88,47 @@ def week_start_sunday(c: ColumnOrName) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
-def prefix_sum(df: DataFrame, order: str, value: str, out: str = "running",
-               partitions: int | None = None) -> DataFrame:
-    """Running sum of ``value`` ordered by ``order`` over the whole frame.
-
-    ``order`` must be unique in ``df`` (aggregate to it first).  A plain
-    ``Window.orderBy`` would move every row into one partition; instead rows
-    are range-partitioned on ``order``, each partition computes its local
-    running sum, and the totals of earlier partitions (one row per partition)
-    are added as an offset.
+def prefix_sum(df: DataFrame, order: str, value: str | Sequence[str],
+               out: str | Sequence[str] = "running", partitions: int | None = None) -> DataFrame:
+    """Running sums of ``value`` columns ordered by ``order`` over the whole frame.
+
+    ``order`` must be unique in ``df`` (aggregate to it first); null values
+    add nothing.  A plain ``Window.orderBy`` would move every row into one
+    partition; instead rows are range-partitioned on ``order``, each partition
+    computes its local running sums, and the totals of earlier partitions (one
+    row per partition, so a broadcast of known size) are added as offsets.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, order).withColumn("__pid", F.spark_partition_id())
     local_w = Window.partitionBy("__pid").orderBy(order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("__local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(local_w))
-    totals = local.groupBy("__pid").agg(F.max("__local").alias("__t"))
+    local = ranged.withColumns({f"__l{i}": F.sum(F.coalesce(F.col(v), F.lit(0))).over(local_w)
+                                for i, v in enumerate(values)})
+    totals = local.groupBy("__pid").agg(*[F.max(f"__l{i}").alias(f"__t{i}")
+                                          for i in range(len(values))])
     offset_w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__pid", F.coalesce(F.sum("__t").over(offset_w), F.lit(0))
-                            .alias("__off"))
-    out_df = local.join(F.broadcast(offsets), "__pid")
-    return out_df.withColumn(out, F.col("__local") + F.col("__off")) \
-        .drop("__pid", "__local", "__off")
+    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t{i}").over(offset_w), F.lit(0))
+                                       .alias(f"__o{i}") for i in range(len(values))])
+    joined = local.join(F.broadcast(offsets), "__pid")
+    joined = joined.withColumns({o: F.col(f"__l{i}") + F.col(f"__o{i}")
+                                 for i, o in enumerate(outs)})
+    tmp = ["__pid"] + [f"__{p}{i}" for i in range(len(values)) for p in ("l", "o")]
+    return joined.drop(*tmp)
 
 
 def running_total(df: DataFrame, order: str, value: str, out: str = "running_total") -> DataFrame:
     """``SUM(value) OVER (ORDER BY order)`` with the default frame: rows with
-    equal ``order`` share one total.
+    equal ``order`` share one total, and the total is null until a non-null
+    value has been seen.
 
     Values are summed per distinct ``order`` first, the prefix sum runs over
     those totals, and the result is joined back to the rows.
     """
-    per_key = df.groupBy(order).agg(F.sum(value).alias("__v"))
-    sums = prefix_sum(per_key, order, "__v", out).drop("__v")
+    per_key = df.groupBy(order).agg(F.sum(value).alias("__v"), F.count(value).alias("__n"))
+    sums = prefix_sum(per_key, order, ["__v", "__n"], ["__rv", "__rn"])
+    sums = sums.select(order, F.when(F.col("__rn") > 0, F.col("__rv")).alias(out))
     return df.join(sums, order, "left")
 
 
