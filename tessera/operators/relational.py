@@ -88,30 +88,41 @@ def week_start_sunday(c: ColumnOrName) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
-def prefix_sum(df: DataFrame, order: str, value: str | Sequence[str],
-               out: str | Sequence[str] = "running", partitions: int | None = None) -> DataFrame:
-    """Running sums of ``value`` columns ordered by ``order`` over the whole frame.
-
-    ``order`` must be unique in ``df`` (aggregate to it first); null values
-    add nothing.  A plain ``Window.orderBy`` would move every row into one
-    partition; instead rows are range-partitioned on ``order``, each partition
-    computes its local running sums, and the totals of earlier partitions (one
-    row per partition, so a broadcast of known size) are added as offsets.
+def prefix_sum(df: DataFrame, order: str | Sequence[str], value: str | Sequence[str],
+               out: str | Sequence[str] = "running", partitions: int | None = None,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Running sums of ``value`` columns in ``order`` over the whole frame, or
+    within each group of ``partition_by``.
+
+    The order must be unique (within a group); null values add nothing.  A
+    plain ``Window.orderBy`` would move every row (or every row of a hot group)
+    into one task.  Instead rows are range-partitioned on (group, order), each
+    partition computes local running sums per group, and the totals of earlier
+    partitions of the same group are added as offsets.  The offset table has
+    one row per (partition, group) present in it, independent of row count.
     """
+    orders = [order] if isinstance(order, str) else list(order)
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
+    groups = list(partition_by)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order).withColumn("__pid", F.spark_partition_id())
-    local_w = Window.partitionBy("__pid").orderBy(order) \
+    ranged = df.repartitionByRange(n, *groups, *orders).withColumn("__pid", F.spark_partition_id())
+    local_w = Window.partitionBy("__pid", *groups).orderBy(*orders) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"__l{i}": F.sum(F.coalesce(F.col(v), F.lit(0))).over(local_w)
                                 for i, v in enumerate(values)})
-    totals = local.groupBy("__pid").agg(*[F.max(f"__l{i}").alias(f"__t{i}")
-                                          for i in range(len(values))])
-    offset_w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t{i}").over(offset_w), F.lit(0))
-                                       .alias(f"__o{i}") for i in range(len(values))])
-    joined = local.join(F.broadcast(offsets), "__pid")
+    totals = local.groupBy("__pid", *groups).agg(*[F.max(f"__l{i}").alias(f"__t{i}")
+                                                   for i in range(len(values))])
+    offset_w = Window.partitionBy(*groups).orderBy("__pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("__pid").alias("__opid"),
+                            *[F.col(g).alias(f"__g{j}") for j, g in enumerate(groups)], *[
+        F.coalesce(F.sum(f"__t{i}").over(offset_w), F.lit(0)).alias(f"__o{i}")
+        for i in range(len(values))])
+    cond = [F.col("__pid") == F.col("__opid")] + \
+        [F.col(g).eqNullSafe(F.col(f"__g{j}")) for j, g in enumerate(groups)]
+    joined = local.join(F.broadcast(offsets) if not groups else offsets, cond) \
+        .drop("__opid", *[f"__g{j}" for j in range(len(groups))])
     joined = joined.withColumns({o: F.col(f"__l{i}") + F.col(f"__o{i}")
                                  for i, o in enumerate(outs)})
     tmp = ["__pid"] + [f"__{p}{i}" for i in range(len(values)) for p in ("l", "o")]
