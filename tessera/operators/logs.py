@@ -44,39 +44,45 @@ def page_log(log: DataFrame, filters: dict, start: dt.datetime, end: dt.datetime
     return out.withColumn("has_more", F.lit(offset + limit) < F.col("total"))
 
 
-def _replace_array(text: Column, keys: Sequence[str], note: str) -> tuple[Column, Column]:
-    """Replace the JSON array at ``keys`` inside object text with a one-element
-    note, returning (new text or null when nothing was replaced, array size)."""
-    m = F.from_json(text, "map<string,variant>")
-    key = keys[0]
-    if len(keys) == 1:
-        arr = F.try_variant_get(m[key], "$", "array<variant>")
-        n = F.size(arr)
-        found = arr.isNotNull()
-        replacement = F.parse_json(F.concat(F.lit('["'), n.cast("string"), F.lit(f' {note}"]')))
-    else:
-        inner_text, n = _replace_array(F.to_json(m[key]), keys[1:], note)
-        found = inner_text.isNotNull()
-        replacement = F.parse_json(inner_text)
-    new_map = F.transform_values(m, lambda k, v: F.when(k == F.lit(key), replacement).otherwise(v))
-    return F.when(found, F.to_json(new_map)), F.when(found, n)
+def _note(n: Column, note: str) -> Column:
+    return F.parse_json(F.concat(F.lit('["'), n.cast("string"), F.lit(f' {note}"]')))
+
+
+def _with_field(m: Column, key: str, value: Column) -> Column:
+    """``m`` (a map of JSON values) with ``key`` replaced by ``value``."""
+    return F.transform_values(m, lambda k, v: F.when(k == F.lit(key), value).otherwise(v))
+
+
+def _array_size(v: Column) -> Column:
+    return F.size(F.try_variant_get(v, "$", "array<variant>"))
 
 
 def summarize_payloads(log: DataFrame, response: str = "response_payload") -> DataFrame:
-    """Replace result records and chart data values with a note of how many were omitted."""
+    """Replace result records and chart data values with a note of how many were omitted.
+
+    Each payload is parsed once into a map of JSON values (only for the two
+    call types that carry arrays); counts and the rewritten text are derived
+    from that column, so no payload is parsed twice.
+    """
     calls = distinct_calls(log)
-    rec_text, rec_n = _replace_array(F.col(response), ["records"], "records omitted")
-    chart_text, chart_n = _replace_array(F.col(response), ["vegaSpec", "data", "values"],
-                                         "data points omitted")
     is_run = F.col("api_type") == "RUN_SQL"
     is_chart = F.col("api_type") == "GENERATE_VEGA_CHART"
-    records = F.when(is_run, rec_n)
-    points = F.when(is_chart, chart_n)
-    summary = F.when(is_run & rec_n.isNotNull(), rec_text) \
-        .when(is_chart & chart_n.isNotNull(), chart_text).otherwise(F.col(response))
-    return calls.select("id", "api_type", summary.alias("response_summary"),
-                        records.cast("bigint").alias("records_omitted"),
-                        points.cast("bigint").alias("points_omitted"))
+    obj = "map<string,variant>"
+    staged = calls.withColumn("__m", F.when(is_run | is_chart, F.from_json(F.col(response), obj)))
+    staged = staged.withColumn("__vs", F.when(is_chart, F.from_json(F.to_json(F.col("__m")["vegaSpec"]), obj)))
+    staged = staged.withColumn("__d", F.from_json(F.to_json(F.col("__vs")["data"]), obj))
+    staged = staged.withColumns({
+        "__rn": F.when(is_run, _array_size(F.col("__m")["records"])),
+        "__pn": F.when(is_chart, _array_size(F.col("__d")["values"]))})
+    run_text = F.to_json(_with_field(F.col("__m"), "records", _note(F.col("__rn"), "records omitted")))
+    new_data = _with_field(F.col("__d"), "values", _note(F.col("__pn"), "data points omitted"))
+    new_spec = _with_field(F.col("__vs"), "data", F.parse_json(F.to_json(new_data)))
+    chart_text = F.to_json(_with_field(F.col("__m"), "vegaSpec", F.parse_json(F.to_json(new_spec))))
+    summary = F.when(F.col("__rn").isNotNull(), run_text) \
+        .when(F.col("__pn").isNotNull(), chart_text).otherwise(F.col(response))
+    return staged.select("id", "api_type", summary.alias("response_summary"),
+                         F.col("__rn").cast("bigint").alias("records_omitted"),
+                         F.col("__pn").cast("bigint").alias("points_omitted"))
 
 
 def usage_daily(log: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ and a restart from the checkpoint continues where the last committed batch
 ended.  The final tables equal the batch computation over all input:
 
 * API usage: each call id is stored once (first arrival), partitioned by the
-  day of its creation time; a batch only re-aggregates the days it touched,
-  so late rows land in their own day and repeated ids never count twice.
+  month of its creation time; a batch only re-aggregates the months it
+  touched, so late rows land in their own day and repeated ids never count
+  twice.
 * Dashboard metric: per-batch partial aggregates by hour and event type are
-  stored by batch and day; touched days are re-merged from their partials.
+  stored by batch and month; touched months are re-merged from their partials.
   Nothing is dropped behind a watermark, so late rows are never lost.
 * Knowledge index: the current version of every pair and instruction is
   kept as a state table; each batch merges its rows into the state, derives
@@ -78,23 +79,28 @@ class UsageStore:
 
 
 def usage_batch(store: UsageStore):
-    """The ``foreachBatch`` handler of the usage job."""
+    """The ``foreachBatch`` handler of the usage job.
+
+    Stored calls are partitioned by batch and month of creation; a batch
+    re-aggregates only the months it touched (dynamic partition overwrite).
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         calls = batch.where(F.col("created_at").isNotNull()).dropDuplicates(["id"]) \
-            .withColumn("day", F.to_date("created_at"))
-        days = calls.select("day").distinct()
+            .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+        months = calls.select("month").distinct()
         if _exists(spark, store.calls):
             earlier = spark.read.parquet(store.calls).where(F.col("batch_id") < batch_id) \
-                .join(days, "day", "left_semi").select("id", "day")
-            calls = calls.join(earlier, ["id", "day"], "left_anti")
-        calls.write.mode("overwrite").partitionBy("day") \
+                .join(months, "month", "left_semi").select("id", "month")
+            calls = calls.join(earlier, ["id", "month"], "left_anti")
+        calls.repartition("month").write.mode("overwrite").partitionBy("month") \
             .parquet(f"{store.calls}/batch_id={batch_id}")
         stored = spark.read.parquet(store.calls).where(F.col("batch_id") <= batch_id) \
-            .join(days, "day", "left_semi")
-        usage = logs.usage_daily(stored.drop("batch_id"))
-        usage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day").parquet(store.usage)
+            .join(months, "month", "left_semi")
+        usage = logs.usage_daily(stored.drop("batch_id")) \
+            .withColumn("month", F.trunc("day", "month"))
+        usage.repartition("month").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store.usage)
     return handle
 
 
@@ -150,11 +156,11 @@ def hourly_partials(events: DataFrame) -> DataFrame:
     return rows.groupBy("hour", "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"),
         F.count("value").alias("value_n"), F.max("value").alias("value_max")) \
-        .withColumn("day", F.to_date("hour"))
+        .withColumn("month", F.trunc(F.to_date("hour"), "month"))
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("day", "hour", "event_type").agg(
+    merged = partials.groupBy("month", "hour", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"), F.sum("value_sum").alias("value_sum"),
         F.sum("value_n").alias("value_n"), F.max("value_max").alias("value_max"))
     return merged.withColumn("value_sum", F.when(F.col("value_n") > 0, F.col("value_sum"))) \
@@ -168,13 +174,13 @@ def dashboard_batch(store: MetricStore):
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
             part = hourly_partials(batch)
-            part.write.mode("overwrite").partitionBy("day") \
+            part.repartition("month").write.mode("overwrite").partitionBy("month") \
                 .parquet(f"{store.partials}/batch_id={batch_id}")
-            days = part.select("day").distinct()
+            months = part.select("month").distinct()
             stored = spark.read.parquet(store.partials).where(F.col("batch_id") <= batch_id) \
-                .join(days, "day", "left_semi")
-            merge_partials(stored.drop("batch_id")).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store.metric)
+                .join(months, "month", "left_semi")
+            merge_partials(stored.drop("batch_id")).repartition("month").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store.metric)
             status, error = "SUCCEEDED", None
         except Exception:
             status, error = "FAILED", traceback.format_exc(limit=3)
