@@ -95,8 +95,7 @@ def usage_batch(store: UsageStore):
             calls = calls.join(earlier, ["id", "month"], "left_anti")
         calls.repartition("month").write.mode("overwrite").partitionBy("month") \
             .parquet(f"{store.calls}/batch_id={batch_id}")
-        stored = spark.read.parquet(store.calls).where(F.col("batch_id") <= batch_id) \
-            .join(months, "month", "left_semi")
+        stored = spark.read.parquet(store.calls).join(months, "month", "left_semi")
         usage = logs.usage_daily(stored.drop("batch_id")) \
             .withColumn("month", F.trunc("day", "month"))
         usage.repartition("month").write.mode("overwrite") \
@@ -177,8 +176,7 @@ def dashboard_batch(store: MetricStore):
             part.repartition("month").write.mode("overwrite").partitionBy("month") \
                 .parquet(f"{store.partials}/batch_id={batch_id}")
             months = part.select("month").distinct()
-            stored = spark.read.parquet(store.partials).where(F.col("batch_id") <= batch_id) \
-                .join(months, "month", "left_semi")
+            stored = spark.read.parquet(store.partials).join(months, "month", "left_semi")
             merge_partials(stored.drop("batch_id")).repartition("month").write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store.metric)
             status, error = "SUCCEEDED", None
