@@ -139,3 +139,20 @@ def embed_texts(spark: SparkSession, root: str) -> DataFrame:
                                       F.col("text")))
     embedded = rt.embed(texts, "text", rt.hashing_embedder(), batch=32)
     return write_table(embedded, work_path(spark, "embeddings"))
+
+
+def quantized_recall(spark: SparkSession, root: str, collection: str = "sql_pairs",
+                     k: int = 10) -> DataFrame:
+    """Per project, how much of the exact top ``k`` the sign-code search returns:
+    mean recall over questions, the worst question's recall, and question count."""
+    questions, points = _inputs(spark, root)
+    pts = points.where(F.col("collection") == collection)
+    exact = rt.similarity_top_k(questions, pts, k).select("question_id", "point_id")
+    approx = rt.quantized_top_k(questions, pts, k, 3).select("question_id", "point_id") \
+        .withColumn("__hit", F.lit(1))
+    per_q = exact.join(approx, ["question_id", "point_id"], "left").groupBy("question_id").agg(
+        (F.count("__hit") / F.count(F.lit(1))).alias("recall"))
+    per_q = per_q.join(questions.select("question_id", "project_id"), "question_id")
+    return per_q.groupBy("project_id").agg(F.avg("recall").alias("mean_recall"),
+                                           F.min("recall").alias("min_recall"),
+                                           F.count(F.lit(1)).alias("questions"))
