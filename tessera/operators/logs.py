@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from tessera.functions.text import trim_ws
 
 
-def distinct_calls(log: DataFrame) -> DataFrame:
-    """One row per call id (copies of a call are identical rows)."""
-    return log.dropDuplicates(["id"])
+def distinct_calls(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per call: copies of a call are identical rows, so a hash
+    ``distinct`` over the needed ``columns`` (id included) removes them
+    without sorting the log; only those columns are read and shuffled."""
+    cols = list(dict.fromkeys(["id", *(columns or log.columns)]))
+    return log.select(*cols).distinct()
 
 
 def page_log(log: DataFrame, filters: dict, start: dt.datetime, end: dt.datetime,
@@ -64,7 +67,7 @@ def summarize_payloads(log: DataFrame, response: str = "response_payload") -> Da
     call types that carry arrays); counts and the rewritten text are derived
     from that column, so no payload is parsed twice.
     """
-    calls = distinct_calls(log)
+    calls = distinct_calls(log, ["api_type", response])
     is_run = F.col("api_type") == "RUN_SQL"
     is_chart = F.col("api_type") == "GENERATE_VEGA_CHART"
     obj = "map<string,variant>"
@@ -88,7 +91,8 @@ def summarize_payloads(log: DataFrame, response: str = "response_payload") -> Da
 def usage_daily(log: DataFrame) -> DataFrame:
     """Daily calls, errors, unknown statuses, error rate and mean latency per
     project and normalized API type."""
-    calls = distinct_calls(log).where(F.col("created_at").isNotNull())
+    calls = distinct_calls(log, ["project_id", "created_at", "api_type", "status_code",
+                                 "duration_ms"]).where(F.col("created_at").isNotNull())
     status = F.col("status_code")
     agg = calls.groupBy("project_id", F.to_date("created_at").alias("day"),
                         F.upper(F.trim("api_type")).alias("api_type")).agg(
@@ -109,8 +113,8 @@ def latency_quantiles(log: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.
     ever sorted or collected whole; rank error is at most ``1 / accuracy`` of
     the group's calls.
     """
-    calls = distinct_calls(log).where(F.col("duration_ms").isNotNull()
-                                      & F.col("created_at").isNotNull())
+    calls = distinct_calls(log, ["api_type", "created_at", "duration_ms"]) \
+        .where(F.col("duration_ms").isNotNull() & F.col("created_at").isNotNull())
     names = [f"p{round(q * 100)}" for q in quantiles]
     agg = calls.groupBy(F.upper(F.trim("api_type")).alias("api_type"),
                         F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
@@ -178,7 +182,8 @@ def thread_activity(responses: DataFrame, log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.upper("status") == "FINISHED").alias("finished"),
         F.count_if(sql_present).alias("with_sql"), F.max("created_at").alias("__r_last"))
-    calls = distinct_calls(log).where(F.col("thread_id").isNotNull()) \
+    calls = distinct_calls(log, ["thread_id", "status_code", "created_at"]) \
+        .where(F.col("thread_id").isNotNull()) \
         .groupBy(trim_ws(F.col("thread_id")).alias("__tid")).agg(
             F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status_code") >= 400)
             .alias("failed_calls"), F.max("created_at").alias("__c_last"))
@@ -227,7 +232,8 @@ def response_records(log: DataFrame, response: str = "response_payload") -> Data
     Returns (id, project_id, record variant); elements that are not objects
     are skipped.
     """
-    calls = distinct_calls(log).where(F.upper("api_type") == "RUN_SQL")
+    calls = distinct_calls(log.where(F.upper("api_type") == "RUN_SQL"),
+                           ["project_id", "api_type", response])
     arr = F.try_variant_get(F.try_parse_json(F.col(response)), "$.records", "array<variant>")
     recs = calls.select("id", "project_id", F.explode(arr).alias("r"))
     return recs.where(F.schema_of_variant("r").startswith("OBJECT"))

@@ -78,6 +78,9 @@ class UsageStore:
         return f"{self.root}/usage"
 
 
+USAGE_COLUMNS = ["project_id", "created_at", "api_type", "status_code", "duration_ms"]
+
+
 def usage_batch(store: UsageStore):
     """The ``foreachBatch`` handler of the usage job.
 
@@ -86,7 +89,7 @@ def usage_batch(store: UsageStore):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        calls = batch.where(F.col("created_at").isNotNull()).dropDuplicates(["id"]) \
+        calls = logs.distinct_calls(batch.where(F.col("created_at").isNotNull()), USAGE_COLUMNS) \
             .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
         months = calls.select("month").distinct()
         if _exists(spark, store.calls):
