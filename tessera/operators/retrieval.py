@@ -47,19 +47,21 @@ def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int) -> DataFrame:
         F.col(id_col).alias("id"), "project_id", normalized(F.col(vec_col)).alias("vec"))
 
 
-def _blocked(df: DataFrame, block_rows: int, payload: str) -> DataFrame:
+def _blocked(df: DataFrame, block_rows: int, payload: str) -> tuple[DataFrame, DataFrame]:
     """Group rows into blocks of about ``block_rows`` per project.
 
     The number of blocks of a project is derived from its row count (one
-    small aggregate), and rows are spread over its blocks by a hash of their
-    id, so block sizes stay bounded however large the project is.
+    small aggregate with a row per project), and rows are spread over its
+    blocks by a hash of their id, so block sizes stay bounded however large
+    the project is.  Returns (blocks, blocks per project).
     """
     counts = df.groupBy("project_id").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).alias("__nb"))
+        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).alias("nb"))
     with_block = df.join(counts, "project_id") \
-        .withColumn("block", F.pmod(F.xxhash64(F.col("id").cast("string")), F.col("__nb")))
-    return with_block.groupBy("project_id", "block").agg(
+        .withColumn("block", F.pmod(F.xxhash64(F.col("id").cast("string")), F.col("nb")))
+    blocks = with_block.groupBy("project_id", "block").agg(
         F.collect_list("id").alias("ids"), F.collect_list(payload).alias("data"))
+    return blocks, counts
 
 
 def _stable_top(scores: np.ndarray, keys: np.ndarray, k: int, descending: bool) -> np.ndarray:
@@ -93,13 +95,23 @@ def _score_pairs(k: int, q_type: str, p_type: str) -> Callable[[Iterator[pd.Data
 
 
 def _pairs(questions: DataFrame, points: DataFrame, block_rows: int, payload: str) -> DataFrame:
-    qb = _blocked(questions, block_rows, payload).select(
-        "project_id", F.col("block").alias("qb"), F.col("ids").alias("q_ids"),
+    """Every (question block, point block) pair of each project, one row per pair.
+
+    Each block is copied once per block id of the other side and the two are
+    joined on (project, question block, point block), a key that is unique
+    per pair, so a hot project spreads over as many join keys as it has
+    block pairs instead of meeting in one partition.
+    """
+    qb, q_counts = _blocked(questions, block_rows, payload)
+    pb, p_counts = _blocked(points, block_rows, payload)
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb").cast("long") - 1))
+    q_rep = qb.join(p_counts, "project_id").select(
+        "project_id", F.col("block").alias("qb"), others.alias("pb"), F.col("ids").alias("q_ids"),
         F.col("data").alias("q_data"))
-    pb = _blocked(points, block_rows, payload).select(
-        "project_id", F.col("block").alias("pb"), F.col("ids").alias("p_ids"),
+    p_rep = pb.join(q_counts, "project_id").select(
+        "project_id", F.col("block").alias("pb"), others.alias("qb"), F.col("ids").alias("p_ids"),
         F.col("data").alias("p_data"))
-    return qb.join(pb, "project_id").repartition("project_id", "qb", "pb")
+    return q_rep.join(p_rep, ["project_id", "qb", "pb"])
 
 
 def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
