@@ -156,3 +156,37 @@ def quantized_recall(spark: SparkSession, root: str, collection: str = "sql_pair
     return per_q.groupBy("project_id").agg(F.avg("recall").alias("mean_recall"),
                                            F.min("recall").alias("min_recall"),
                                            F.count(F.lit(1)).alias("questions"))
+
+
+RETRIEVE_SCHEMA_SQL = _COSINE_CANDIDATES.format(collection="table_descriptions") + """
+, hits AS (SELECT question_id, json_extract_string(meta, '$.name') AS table_name, min(rank) AS rank
+           FROM r WHERE rank <= 10 AND json_valid(meta) GROUP BY 1, 2),
+ch AS (SELECT project_id, json_extract_string(meta, '$.name') AS table_name, point_id,
+         CASE WHEN json_valid(content) THEN json_extract_string(content, '$.type') END AS kind,
+         CASE WHEN json_valid(content) THEN json_extract_string(content, '$.columns') END AS cols
+       FROM index_points WHERE collection = 'db_schema' AND json_valid(meta)),
+t AS (SELECT project_id, table_name, count(*) AS chunks, bool_or(kind = 'TABLE') AS header,
+        list(coalesce(cols, '') ORDER BY point_id) FILTER (WHERE kind = 'TABLE_COLUMNS') AS columns
+      FROM ch GROUP BY 1, 2)
+SELECT h.question_id, h.table_name, CAST(h.rank AS INTEGER) AS rank, t.chunks, t.columns
+FROM hits h JOIN asked_questions q ON q.question_id = h.question_id
+JOIN t ON t.project_id = q.project_id AND t.table_name = h.table_name
+WHERE t.header AND len(t.columns) > 0
+"""
+
+RETRIEVE_INSTRUCTIONS_SQL = _COSINE_CANDIDATES.format(collection="instructions").replace(
+    "WHERE collection = 'instructions' AND",
+    "WHERE collection = 'instructions' AND NOT coalesce(json_valid(meta) AND "
+    "json_type(json_extract(meta, '$.is_default')) = 'BOOLEAN' AND "
+    "json_extract(meta, '$.is_default')::BOOLEAN, false) AND") + """
+, ins AS (SELECT point_id, project_id, json_extract_string(meta, '$.instruction_id') AS instruction_id,
+            json_extract_string(meta, '$.instruction') AS instruction,
+            coalesce(json_valid(meta) AND json_type(json_extract(meta, '$.is_default')) = 'BOOLEAN'
+                     AND json_extract(meta, '$.is_default')::BOOLEAN, false) AS is_default
+          FROM index_points WHERE collection = 'instructions')
+SELECT q.question_id, i.point_id, i.instruction_id, i.instruction, i.is_default, NULL::DOUBLE AS score
+FROM asked_questions q JOIN ins i ON i.project_id = q.project_id AND i.is_default
+UNION ALL
+SELECT r.question_id, r.point_id, i.instruction_id, i.instruction, i.is_default, r.score
+FROM r JOIN ins i ON i.point_id = r.point_id WHERE r.rank <= 10 AND r.score >= 0.7
+"""
