@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def month_start(d: dt.date) -> dt.date:
     return d.replace(day=1)
@@ -100,13 +102,18 @@ def prefix_sum(df: DataFrame, order: str | Sequence[str], value: str | Sequence[
     partition computes local running sums per group, and the totals of earlier
     partitions of the same group are added as offsets.  The offset table has
     one row per (partition, group) present in it, independent of row count.
+    The partition tags are checkpointed to the shared checkpoint folder, so a
+    recomputation after a lost executor cannot assign a row to a different
+    range than the offsets were computed for.
     """
     orders = [order] if isinstance(order, str) else list(order)
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     groups = list(partition_by)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *groups, *orders).withColumn("__pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *groups, *orders) \
+        .withColumn("__pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("__pid", *groups).orderBy(*orders) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"__l{i}": F.sum(F.coalesce(F.col(v), F.lit(0))).over(local_w)
