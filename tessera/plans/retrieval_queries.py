@@ -190,3 +190,49 @@ UNION ALL
 SELECT r.question_id, r.point_id, i.instruction_id, i.instruction, i.is_default, r.score
 FROM r JOIN ins i ON i.point_id = r.point_id WHERE r.rank <= 10 AND r.score >= 0.7
 """
+
+
+def retrieval_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and month of asking: questions, how many a saved answer
+    covers (score >= 0.9), how many of the rest get SQL-pair examples
+    (score >= 0.7), and the shares of each."""
+    questions, points = _inputs(spark, root)
+    hist = points.where(F.col("collection") == "historical_question")
+    pairs = points.where(F.col("collection") == "sql_pairs")
+    reused = rt.score_filter(rt.similarity_top_k(questions, hist, 1), 0.9, 1) \
+        .select("question_id").withColumn("__reused", F.lit(True))
+    examples = rt.score_filter(rt.similarity_top_k(questions, pairs, 10), 0.7, 10) \
+        .groupBy("question_id").agg(F.count(F.lit(1)).alias("__examples"))
+    q = questions.select("question_id", "project_id",
+                         F.trunc(F.to_date("asked_at"), "month").alias("month")) \
+        .join(reused, "question_id", "left").join(examples, "question_id", "left")
+    is_reused = F.coalesce(F.col("__reused"), F.lit(False))
+    with_examples = ~is_reused & F.col("__examples").isNotNull()
+    agg = q.groupBy("project_id", "month").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if(is_reused).alias("reused"),
+        F.count_if(with_examples).alias("with_examples"),
+        F.count_if(~is_reused & F.col("__examples").isNull()).alias("generated_only"))
+    return agg.withColumns({"reused_share": F.col("reused") / F.col("questions"),
+                            "example_share": F.col("with_examples") / F.col("questions")})
+
+
+RETRIEVAL_HIT_RATE_SQL = _COSINE_CANDIDATES.format(collection="sql_pairs") + """
+, ex AS (SELECT question_id, count(*) AS n FROM r WHERE rank <= 10 AND score >= 0.7 GROUP BY 1),
+hq AS (SELECT question_id, project_id, CAST(embedding AS DOUBLE[]) AS v FROM asked_questions
+       WHERE embedding IS NOT NULL AND len(embedding) = 64 AND (list_max(embedding) <> 0 OR list_min(embedding) <> 0)),
+hp AS (SELECT point_id, project_id, CAST(embedding AS DOUBLE[]) AS v FROM index_points
+       WHERE collection = 'historical_question' AND embedding IS NOT NULL AND len(embedding) = 64
+         AND (list_max(embedding) <> 0 OR list_min(embedding) <> 0)),
+hs AS (SELECT DISTINCT hq.question_id FROM hq JOIN hp ON hp.project_id = hq.project_id
+       WHERE (list_cosine_similarity(hq.v, hp.v) + 1) / 2 >= 0.9),
+a AS (SELECT a.project_id, CAST(date_trunc('month', a.asked_at) AS DATE) AS month,
+        hs.question_id IS NOT NULL AS reused, ex.n IS NOT NULL AS has_ex
+      FROM asked_questions a LEFT JOIN hs ON hs.question_id = a.question_id
+      LEFT JOIN ex ON ex.question_id = a.question_id)
+SELECT project_id, month, count(*) AS questions, count(*) FILTER (WHERE reused) AS reused,
+  count(*) FILTER (WHERE NOT reused AND has_ex) AS with_examples,
+  count(*) FILTER (WHERE NOT reused AND NOT has_ex) AS generated_only,
+  count(*) FILTER (WHERE reused) / count(*) AS reused_share,
+  count(*) FILTER (WHERE NOT reused AND has_ex) / count(*) AS example_share
+FROM a GROUP BY 1, 2
+"""
