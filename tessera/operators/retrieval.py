@@ -382,3 +382,8 @@ def embed(df: DataFrame, text: str, embedder: Callable[[list[str]], np.ndarray],
             yield pd.Series([np.asarray(v, dtype=np.float32) for v in vecs])
 
     return df.withColumn(out, _embed(collapse_spaces(F.col(text))))
+
+
+def lookup_documents(points: DataFrame, where: Column | None = None) -> DataFrame:
+    """Index points matching a metadata filter, every page of them, without a vector."""
+    return points if where is None else points.where(where)

@@ -376,3 +376,41 @@ def register_macro(spark: SparkSession, name: str, params: Mapping[str, str],
     args = ", ".join(f"{p} {t}" for p, t in params.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) "
               f"RETURNS {returns} RETURN {body}")
+
+
+def flatten_struct_columns(df: DataFrame, separator: str = ".") -> DataFrame:
+    """Expose every struct descendant of ``df`` as its own column named by its
+    dotted path; arrays and maps stay leaves.  Non-struct columns are kept."""
+    from pyspark.sql.types import StructType
+
+    out: list[Column] = []
+
+    def walk(expr: Column, name: str, dtype) -> None:
+        if isinstance(dtype, StructType):
+            for field in dtype.fields:
+                walk(expr.getField(field.name), f"{name}{separator}{field.name}", field.dataType)
+        else:
+            out.append(expr.alias(name))
+
+    for field in df.schema.fields:
+        walk(F.col(f"`{field.name}`"), field.name, field.dataType)
+    return df.select(*out)
+
+
+def cumulative_metric(spark: SparkSession, base: DataFrame, time_column: str, measure: Column,
+                      start, end, unit: str = "DAY", name: str = "period") -> DataFrame:
+    """A measure per time unit from ``start`` to ``end`` (both included), with
+    empty units filled with 0 and a running total from the start.
+
+    Units come from a dense spine; the running total is a distributed prefix
+    sum over the units.
+    """
+    from tessera.operators.relational import prefix_sum
+
+    bucket = F.to_date(F.date_trunc(unit.lower(), F.col(time_column)))
+    per_unit = base.where(F.col(time_column).isNotNull()) \
+        .where((bucket >= F.lit(start)) & (bucket <= F.lit(end))) \
+        .groupBy(bucket.alias(name)).agg(measure.alias("value"))
+    spine = date_spine(spark, start, end, unit, name)
+    filled = spine.join(per_unit, name, "left").withColumn("value", F.coalesce("value", F.lit(0.0)))
+    return prefix_sum(filled, name, "value", "running_total")

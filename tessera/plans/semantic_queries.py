@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import prefix_sum, top_k
+from tessera.operators.relational import top_k
 from tessera.operators.semantic import (
-    PathStep, calculated_aggregate, calculated_path, calculated_scalar, data_spine,
-    date_spine, derived_model, lookup, map_enum, metric, metric_by_grain, model,
+    PathStep, calculated_aggregate, calculated_path, calculated_scalar, cumulative_metric,
+    data_spine, derived_model, lookup, map_enum, metric, metric_by_grain, model,
     register_macro, register_view, related_rows, relate_many, run_steps,
 )
 from tessera.sources.tables import read_table
@@ -315,15 +315,9 @@ def cumulative_order_total(spark: SparkSession, root: str) -> DataFrame:
     """Running order total per day over a fixed window, empty days carried forward."""
     start, end = CUMULATIVE_WINDOW
     orders = read_table(spark, root, "orders", ["o_orderdate", "o_totalprice"])
-    day = F.to_date("o_orderdate")
-    daily = orders.where(F.col("o_orderdate").isNotNull()) \
-        .where((day >= F.lit(start)) & (day <= F.lit(end))) \
-        .groupBy(day.alias("day")).agg(F.sum("o_totalprice").alias("day_total"))
-    spine = date_spine(spark, start, end, "DAY", "day")
-    filled = spine.join(daily, "day", "left") \
-        .withColumn("day_total", F.coalesce("day_total", F.lit(0.0)))
-    return prefix_sum(filled, "day", "day_total", "running_total") \
-        .select("day", "day_total", "running_total")
+    out = cumulative_metric(spark, orders, "o_orderdate", F.sum("o_totalprice"), start, end,
+                            "DAY", "day")
+    return out.select("day", F.col("value").alias("day_total"), "running_total")
 
 
 CUMULATIVE_ORDER_TOTAL_SQL = """
