@@ -154,7 +154,7 @@ def deploy_status(deploys: DataFrame) -> DataFrame:
                       "in_progress_deploy_id")
 
 
-# Status labels as the product spells them.
+# Status labels; this spelling is part of the stored status format.
 SYNCHRONIZED = "SYNCRONIZED"
 UNSYNCHRONIZED = "UNSYNCRONIZED"
 IN_PROGRESS = "IN_PROGRESS"
