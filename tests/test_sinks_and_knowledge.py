@@ -130,3 +130,15 @@ def test_payload_summary_matches_json(spark, scale):
             assert json.loads(r.response_summary) == want
         else:
             assert r.response_summary == want
+
+
+def test_pair_documents_with_packs(spark):
+    pairs = spark.createDataFrame([(1, "p1", "q1", "s1")], "project_id long, pair_id string, "
+                                  "question string, sql string")
+    packs = spark.createDataFrame([("hr", "hr-1", "how many staff", "SELECT 1"),
+                                   ("music", "m-1", "top artists", "SELECT 2")],
+                                  "pack string, pair_id string, question string, sql string")
+    models = spark.createDataFrame([(1, " HR "), (1, None), (2, "Music")],
+                                   "project_id long, boilerplate string")
+    got = sorted((r.project_id, r.item_id) for r in kn.pair_documents(pairs, packs, models).collect())
+    assert got == [(1, "hr-1"), (1, "p1"), (2, "m-1")]
