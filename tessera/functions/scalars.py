@@ -15,6 +15,29 @@ def _c(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal(value) -> Column:
+    """A literal that never passes through a time zone.
+
+    Python datetimes become TIMESTAMP_NTZ literals read from their text, so a
+    comparison with zone-less columns means the same wall-clock time whatever
+    the session's time zone; other values are ordinary literals.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        return F.to_timestamp_ntz(F.lit(value.replace(tzinfo=None).isoformat(sep=" ")))
+    return F.lit(value)
+
+
+def epoch_seconds(c: ColumnOrName) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, floored,
+    computed from calendar fields so no time zone is involved."""
+    ts = _c(c)
+    days = F.datediff(F.to_date(ts), F.to_date(F.lit("1970-01-01")))
+    return (days.cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.floor(F.second(ts))).cast("bigint")
+
+
 def split_part(c: ColumnOrName, delimiter: str, index: int) -> Column:
     """The ``index``-th (0-based) part of ``c`` split on a literal delimiter;
     null when out of range."""

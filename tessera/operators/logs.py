@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import literal
 from tessera.functions.text import trim_ws
 
 
@@ -35,7 +36,7 @@ def page_log(log: DataFrame, filters: dict, start: dt.datetime, end: dt.datetime
     global count joined as a single row.
     """
     ts = F.col(time_column)
-    cond = (ts >= F.lit(start)) & (ts <= F.lit(end))
+    cond = (ts >= literal(start)) & (ts <= literal(end))
     for column, value in filters.items():
         cond = cond & (F.col(column) == F.lit(value))
     matching = distinct_calls(log.where(cond))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import literal
 from tessera.session import checkpoint_root
 
 
@@ -38,7 +39,7 @@ def filter_period(df: DataFrame, column: str, start, end) -> DataFrame:
     """Rows with ``start <= column < end``; the raw column is compared so the
     bounds reach the Parquet scan as pushed filters."""
     c = F.col(column)
-    return df.where((c >= F.lit(start)) & (c < F.lit(end)))
+    return df.where((c >= literal(start)) & (c < literal(end)))
 
 
 def latest_slice(df: DataFrame, ts: str, span: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tessera.operators.relational import (
     expand_interval, filter_period, latest_slice, ratio, running_total, string_agg, top_k,
     week_start_sunday, whole_months_before,
 )
+from tessera.functions.scalars import epoch_seconds
 from tessera.operators.semantic import lookup
 from tessera.sources.tables import read_table
 
@@ -411,7 +412,7 @@ def weekly_events(spark: SparkSession, root: str) -> DataFrame:
     agg = events.where(F.col("ts").isNotNull()) \
         .groupBy(week_start_sunday("ts").alias("week_start"), "event_type") \
         .agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("__first"))
-    epoch = F.floor(F.unix_micros(F.col("__first").cast("timestamp")) / F.lit(1_000_000))
+    epoch = epoch_seconds("__first")
     return agg.select("week_start", "event_type",
                       F.date_format("week_start", "yyyy-MM").alias("label"), "events",
                       epoch.cast("bigint").alias("first_epoch"))
