@@ -77,11 +77,25 @@ def add_interval(c: ColumnOrName, unit: str, amount: int | Column) -> Column:
 
 
 def truncate(c: ColumnOrName, unit: str, week_start: str = "MONDAY") -> Column:
-    """Truncate to a unit; weeks start on ``week_start`` (MONDAY or SUNDAY).
+    """Truncate a zone-less timestamp (or date) to YEAR, QUARTER, MONTH, WEEK,
+    DAY, HOUR, MINUTE or SECOND; weeks start on ``week_start`` (MONDAY or
+    SUNDAY).
 
-    Returns a timestamp, like ``date_trunc``.
+    Built from calendar fields, so the result is the same wall-clock time in
+    any session time zone (``date_trunc`` would pass through the session
+    zone).  Returns TIMESTAMP_NTZ.
     """
-    if unit.lower() == "week" and week_start.upper() == "SUNDAY":
-        d = F.to_date(_c(c))
+    ts = _c(c)
+    u = unit.lower()
+    d = F.to_date(ts)
+    if u == "week" and week_start.upper() == "SUNDAY":
         return F.date_sub(d, F.dayofweek(d) - 1).cast("timestamp_ntz")
-    return F.date_trunc(unit.lower(), _c(c))
+    if u in ("year", "quarter", "month", "week"):
+        return F.trunc(d, u).cast("timestamp_ntz")
+    if u == "day":
+        return d.cast("timestamp_ntz")
+    zero = F.lit(0)
+    parts = {"hour": (F.hour(ts), zero, zero),
+             "minute": (F.hour(ts), F.minute(ts), zero),
+             "second": (F.hour(ts), F.minute(ts), F.floor(F.second(ts)))}[u]
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), *parts)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tessera.functions.scalars import truncate
+
 ColumnLike = str | Column
 
 
@@ -150,7 +152,7 @@ def calculated_path(root: DataFrame, root_key: str, path: Sequence[PathStep],
         if fn == "avg":
             partials[f"__{name}_s"] = ("sum", F.sum(_col(c)))
             partials[f"__{name}_n"] = ("count", F.count(_col(c)))
-            finals[name] = F.col(f"__{name}_s") / F.col(f"__{name}_n")
+            finals[name] = F.try_divide(F.col(f"__{name}_s"), F.col(f"__{name}_n"))
         elif fn in _MERGE:
             partials[name] = (fn, _agg(fn, c))
             finals[name] = F.col(name)
@@ -283,7 +285,7 @@ def metric_by_grain(base: DataFrame, time_column: str, grains: Sequence[str],
         raise ValueError(f"unknown time grains: {unknown}")
     ts = F.col(time_column)
     tagged = F.array(*[F.struct(F.lit(g.upper()).alias("grain"),
-                                F.date_trunc(g.lower(), ts).alias("period_start"))
+                                truncate(ts, g).alias("period_start"))
                        for g in grains])
     exploded = base.where(ts.isNotNull()).withColumn("__g", F.explode(tagged))
     return exploded.groupBy(F.col("__g.grain").alias("grain"),
@@ -407,7 +409,7 @@ def cumulative_metric(spark: SparkSession, base: DataFrame, time_column: str, me
     """
     from tessera.operators.relational import prefix_sum
 
-    bucket = F.to_date(F.date_trunc(unit.lower(), F.col(time_column)))
+    bucket = F.to_date(truncate(F.col(time_column), unit))
     per_unit = base.where(F.col(time_column).isNotNull()) \
         .where((bucket >= F.lit(start)) & (bucket <= F.lit(end))) \
         .groupBy(bucket.alias(name)).agg(measure.alias("value"))

@@ -277,7 +277,7 @@ def revenue_metric(spark: SparkSession, root: str) -> DataFrame:
     out = metric(base, {"nation": "nation", "segment": "segment", "year": F.year("o_orderdate")},
                  {"revenue": F.sum("rev"), "lines": F.sum("n").cast("bigint"),
                   "orders": F.count("o_orderkey"),
-                  "avg_quantity": F.sum("q_sum") / F.sum("q_n")})
+                  "avg_quantity": F.try_divide(F.sum("q_sum"), F.sum("q_n"))})
     return out
 
 

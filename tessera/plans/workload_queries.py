@@ -174,7 +174,7 @@ def segment_return_rates(spark: SparkSession, root: str) -> DataFrame:
     base = lookup(base, customer, ["__ck"], ["c_custkey"], {"segment": "c_mktsegment"})
     agg = base.groupBy("segment").agg(
         F.sum("n").cast("bigint").alias("lines"), F.sum("r").cast("bigint").alias("returned"),
-        (F.sum("d_sum") / F.sum("d_n")).alias("avg_discount"))
+        F.try_divide(F.sum("d_sum"), F.sum("d_n")).alias("avg_discount"))
     return agg.select("segment", "lines", "returned",
                       ratio("returned", "lines", 4).alias("return_rate"), "avg_discount")
 

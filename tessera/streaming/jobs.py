@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.scalars import truncate
 from tessera.operators import logs
 from tessera.session import work_path
 from tessera.sources import knowledge as kn
@@ -154,7 +155,7 @@ class MetricStore:
 
 def hourly_partials(events: DataFrame) -> DataFrame:
     """Mergeable partial aggregates per hour and event type."""
-    rows = events.where(F.col("ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "ts"))
+    rows = events.where(F.col("ts").isNotNull()).withColumn("hour", truncate("ts", "hour"))
     return rows.groupBy("hour", "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"),
         F.count("value").alias("value_n"), F.max("value").alias("value_max")) \
