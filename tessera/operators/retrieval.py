@@ -42,24 +42,28 @@ def similarity_score(dot: Column) -> Column:
     return (dot + F.lit(1.0)) / F.lit(2.0)
 
 
-def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int) -> DataFrame:
+def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int,
+              by: str | None = None) -> DataFrame:
+    group = F.col(by).cast("string") if by else F.lit("")
     return df.where(valid_vector(F.col(vec_col), dims)).select(
-        F.col(id_col).alias("id"), "project_id", normalized(F.col(vec_col)).alias("vec"))
+        F.col(id_col).alias("id"), "project_id", group.alias("__grp"),
+        normalized(F.col(vec_col)).alias("vec"))
 
 
-def _blocked(df: DataFrame, block_rows: int, payload: str) -> tuple[DataFrame, DataFrame]:
-    """Group rows into blocks of about ``block_rows`` per project.
+def _blocked(df: DataFrame, block_rows: int, payload: str,
+             keys: tuple[str, ...] = ("project_id",)) -> tuple[DataFrame, DataFrame]:
+    """Group rows into blocks of about ``block_rows`` per ``keys`` value.
 
-    The number of blocks of a project is derived from its row count (one
-    small aggregate with a row per project), and rows are spread over its
-    blocks by a hash of their id, so block sizes stay bounded however large
-    the project is.  Returns (blocks, blocks per project).
+    The number of blocks of a key is derived from its row count (one small
+    aggregate with a row per key), and rows are spread over its blocks by a
+    hash of their id, so block sizes stay bounded however large a project is.
+    Returns (blocks, blocks per key).
     """
-    counts = df.groupBy("project_id").agg(
+    counts = df.groupBy(*keys).agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).alias("nb"))
-    with_block = df.join(counts, "project_id") \
+    with_block = df.join(counts, list(keys)) \
         .withColumn("block", F.pmod(F.xxhash64(F.col("id").cast("string")), F.col("nb")))
-    blocks = with_block.groupBy("project_id", "block").agg(
+    blocks = with_block.groupBy(*keys, "block").agg(
         F.collect_list("id").alias("ids"), F.collect_list(payload).alias("data"))
     return blocks, counts
 
@@ -76,8 +80,9 @@ def _score_pairs(k: int, q_type: str, p_type: str) -> Callable[[Iterator[pd.Data
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for q_ids, q_vecs, p_ids, p_vecs in zip(batch["q_ids"], batch["q_data"],
-                                                   batch["p_ids"], batch["p_data"]):
+            for grp, q_ids, q_vecs, p_ids, p_vecs in zip(batch["__grp"], batch["q_ids"],
+                                                        batch["q_data"], batch["p_ids"],
+                                                        batch["p_data"]):
                 q = np.stack(q_vecs)
                 p = np.stack(p_vecs)
                 pid = np.asarray(p_ids)
@@ -86,66 +91,74 @@ def _score_pairs(k: int, q_type: str, p_type: str) -> Callable[[Iterator[pd.Data
                 top = _stable_top(ranked, pid, min(k, len(pid)), descending=True)
                 rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
                 cols = top.reshape(-1)
-                out.append(pd.DataFrame({"question_id": np.asarray(q_ids)[rows],
+                out.append(pd.DataFrame({"__grp": grp, "question_id": np.asarray(q_ids)[rows],
                                          "point_id": pid[cols],
                                          "dot": raw[rows, cols]}))
             yield pd.concat(out) if out else pd.DataFrame(
-                {"question_id": [], "point_id": [], "dot": []})
+                {"__grp": [], "question_id": [], "point_id": [], "dot": []})
     return run
 
 
 def _pairs(questions: DataFrame, points: DataFrame, block_rows: int, payload: str) -> DataFrame:
-    """Every (question block, point block) pair of each project, one row per pair.
+    """Every (question block, point block) pair of each project and point
+    group, one row per pair.
 
     Each block is copied once per block id of the other side and the two are
-    joined on (project, question block, point block), a key that is unique
-    per pair, so a hot project spreads over as many join keys as it has
-    block pairs instead of meeting in one partition.
+    joined on (project, group, question block, point block), a key that is
+    unique per pair, so a hot project spreads over as many join keys as it
+    has block pairs instead of meeting in one partition.
     """
-    qb, q_counts = _blocked(questions, block_rows, payload)
-    pb, p_counts = _blocked(points, block_rows, payload)
+    qb, q_counts = _blocked(questions.drop("__grp"), block_rows, payload)
+    pb, p_counts = _blocked(points, block_rows, payload, ("project_id", "__grp"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb").cast("long") - 1))
     q_rep = qb.join(p_counts, "project_id").select(
-        "project_id", F.col("block").alias("qb"), others.alias("pb"), F.col("ids").alias("q_ids"),
-        F.col("data").alias("q_data"))
+        "project_id", "__grp", F.col("block").alias("qb"), others.alias("pb"),
+        F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
     p_rep = pb.join(q_counts, "project_id").select(
-        "project_id", F.col("block").alias("pb"), others.alias("qb"), F.col("ids").alias("p_ids"),
-        F.col("data").alias("p_data"))
-    return q_rep.join(p_rep, ["project_id", "qb", "pb"])
+        "project_id", "__grp", F.col("block").alias("pb"), others.alias("qb"),
+        F.col("ids").alias("p_ids"), F.col("data").alias("p_data"))
+    return q_rep.join(p_rep, ["project_id", "__grp", "qb", "pb"])
 
 
 def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
                      question_id: str = "question_id", point_id: str = "point_id",
                      vector: str = "embedding", dims: int = DIMENSIONS,
-                     block_rows: int = 512) -> DataFrame:
+                     block_rows: int = 512, by: str | None = None) -> DataFrame:
     """The ``k`` most similar points of each question's project.
 
-    ``points`` is already filtered to the wanted collection or metadata.
-    Questions and points take part when their vector is valid.  Score is
-    (cosine + 1) / 2 in double precision; ties go to the smaller point id.
-    Returns (question_id, rank, point_id, score).
+    ``points`` is already filtered to the wanted collection or metadata; with
+    ``by`` (for example the collection) the ranking is per question and
+    ``by`` value, so several searches share one blocked pass.  Questions and
+    points take part when their vector is valid.  Score is (cosine + 1) / 2
+    in double precision; ties go to the smaller point id.  Returns
+    (question_id, rank, point_id, score), plus ``by`` when given.
     """
     q = _prepared(questions, question_id, vector, dims)
-    p = _prepared(points, point_id, vector, dims)
+    p = _prepared(points, point_id, vector, dims, by)
     q_type = dict(q.dtypes)["id"]
     p_type = dict(p.dtypes)["id"]
-    schema = T.StructType([T.StructField("question_id", T._parse_datatype_string(q_type)),
+    schema = T.StructType([T.StructField("__grp", T.StringType()),
+                           T.StructField("question_id", T._parse_datatype_string(q_type)),
                            T.StructField("point_id", T._parse_datatype_string(p_type)),
                            T.StructField("dot", T.DoubleType())])
     cand = _pairs(q, p, block_rows, "vec").mapInPandas(_score_pairs(k, q_type, p_type), schema)
-    return rank_candidates(cand.withColumn("score", similarity_score(F.col("dot"))), k)
+    ranked = rank_candidates(cand.withColumn("score", similarity_score(F.col("dot"))), k)
+    if by:
+        return ranked.withColumnRenamed("__grp", by)
+    return ranked.drop("__grp")
 
 
 def rank_candidates(cand: DataFrame, k: int) -> DataFrame:
-    """Keep each question's best ``k`` by score (ties by point id) with a rank.
+    """Keep each question's best ``k`` by score (ties by point id) with a rank,
+    per point group.
 
     The filter on ``row_number`` lets Spark keep at most ``k`` rows per
     question in each partition before the shuffle.
     """
-    w = Window.partitionBy("question_id").orderBy(
+    w = Window.partitionBy("question_id", "__grp").orderBy(
         F.round("score", RANK_DECIMALS).desc(), F.col("point_id").asc())
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("question_id", F.col("rank").cast("int"), "point_id", "score")
+        .select("__grp", "question_id", F.col("rank").cast("int"), "point_id", "score")
 
 
 def _bit(position: int) -> int:
@@ -174,8 +187,9 @@ def _hamming_pairs(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for q_ids, q_codes, p_ids, p_codes in zip(batch["q_ids"], batch["q_data"],
-                                                     batch["p_ids"], batch["p_data"]):
+            for grp, q_ids, q_codes, p_ids, p_codes in zip(batch["__grp"], batch["q_ids"],
+                                                          batch["q_data"], batch["p_ids"],
+                                                          batch["p_data"]):
                 q = np.stack(q_codes).astype(np.int64).view(np.uint64)
                 p = np.stack(p_codes).astype(np.int64).view(np.uint64)
                 pid = np.asarray(p_ids)
@@ -183,11 +197,11 @@ def _hamming_pairs(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
                 top = _stable_top(dist, pid, min(k, len(pid)), descending=False)
                 rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
                 cols = top.reshape(-1)
-                out.append(pd.DataFrame({"question_id": np.asarray(q_ids)[rows],
+                out.append(pd.DataFrame({"__grp": grp, "question_id": np.asarray(q_ids)[rows],
                                          "point_id": pid[cols],
                                          "hamming": dist[rows, cols].astype(np.int64)}))
             yield pd.concat(out) if out else pd.DataFrame(
-                {"question_id": [], "point_id": [], "hamming": []})
+                {"__grp": [], "question_id": [], "point_id": [], "hamming": []})
     return run
 
 
@@ -203,26 +217,29 @@ def quantized_top_k(questions: DataFrame, points: DataFrame, k: int = 10, oversa
     """
     q = _prepared(questions, question_id, vector, dims)
     p = _prepared(points, point_id, vector, dims)
-    qc = q.select("id", "project_id", sign_code(F.col("vec"), dims).alias("code"))
-    pc = p.select("id", "project_id", sign_code(F.col("vec"), dims).alias("code"))
-    schema = T.StructType([T.StructField("question_id", T._parse_datatype_string(dict(q.dtypes)["id"])),
+    qc = q.select("id", "project_id", "__grp", sign_code(F.col("vec"), dims).alias("code"))
+    pc = p.select("id", "project_id", "__grp", sign_code(F.col("vec"), dims).alias("code"))
+    schema = T.StructType([T.StructField("__grp", T.StringType()),
+                           T.StructField("question_id", T._parse_datatype_string(dict(q.dtypes)["id"])),
                            T.StructField("point_id", T._parse_datatype_string(dict(p.dtypes)["id"])),
                            T.StructField("hamming", T.LongType())])
     short = _pairs(qc, pc, block_rows, "code").mapInPandas(_hamming_pairs(k * oversample), schema)
-    w = Window.partitionBy("question_id").orderBy("hamming", "point_id")
+    w = Window.partitionBy("question_id", "__grp").orderBy("hamming", "point_id")
     short = short.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k * oversample)
     qv = q.select(F.col("id").alias("question_id"), F.col("vec").alias("qv"))
     pv = p.select(F.col("id").alias("point_id"), F.col("vec").alias("pv"))
     dot = F.aggregate(F.zip_with("qv", "pv", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     scored = short.join(qv, "question_id").join(pv, "point_id") \
         .withColumn("score", similarity_score(dot))
-    return rank_candidates(scored, k)
+    return rank_candidates(scored, k).drop("__grp")
 
 
-def score_filter(hits: DataFrame, threshold: float, max_size: int = 10) -> DataFrame:
-    """Hits scoring at least ``threshold``, best first, renumbered 1..n (at most ``max_size``)."""
+def score_filter(hits: DataFrame, threshold: float, max_size: int = 10,
+                 by: str | None = None) -> DataFrame:
+    """Hits scoring at least ``threshold``, best first, renumbered 1..n (at most
+    ``max_size``) per question, or per question and ``by`` value."""
     kept = hits.where(F.col("score") >= threshold)
-    w = Window.partitionBy("question_id").orderBy("rank")
+    w = Window.partitionBy("question_id", *([by] if by else [])).orderBy("rank")
     return kept.withColumn("rank", F.row_number().over(w).cast("int")) \
         .where(F.col("rank") <= max_size)
 
@@ -256,34 +273,48 @@ def count_documents(points: DataFrame) -> DataFrame:
         F.max("last").alias("last_indexed"))
 
 
-def retrieve_instructions(questions: DataFrame, points: DataFrame, threshold: float = 0.7,
-                          k: int = 10) -> DataFrame:
-    """All global instructions of each question's project, then up to ``k``
-    question-matched instructions scoring at least ``threshold``."""
-    inst = points.where(F.col("collection") == "instructions").withColumns({
+def instruction_points(points: DataFrame) -> DataFrame:
+    """Instruction points with their metadata fields and default flag."""
+    return points.where(F.col("collection") == "instructions").withColumns({
         "is_default": meta_is_true("is_default"),
         "instruction_id": meta_text("instruction_id"), "instruction": meta_text("instruction")})
+
+
+def retrieve_instructions(questions: DataFrame, points: DataFrame, threshold: float = 0.7,
+                          k: int = 10, hits: DataFrame | None = None) -> DataFrame:
+    """All global instructions of each question's project, then up to ``k``
+    question-matched instructions scoring at least ``threshold``.
+
+    ``hits`` may carry a precomputed top-k over the non-global instruction
+    points (question_id, rank, point_id, score).
+    """
+    inst = instruction_points(points)
     defaults = inst.where("is_default").select("project_id", "point_id", "instruction_id",
                                                "instruction", "is_default")
     glob = questions.select("question_id", "project_id").join(defaults, "project_id") \
         .select("question_id", "point_id", "instruction_id", "instruction", "is_default",
                 F.lit(None).cast("double").alias("score"))
-    hits = score_filter(similarity_top_k(questions, inst.where(~F.col("is_default")), k),
-                        threshold, k)
+    if hits is None:
+        hits = similarity_top_k(questions, inst.where(~F.col("is_default")), k)
+    hits = score_filter(hits, threshold, k)
     matched = hits.join(inst.select("point_id", "instruction_id", "instruction", "is_default"),
                         "point_id").select("question_id", "point_id", "instruction_id",
                                            "instruction", "is_default", "score")
     return glob.unionByName(matched)
 
 
-def retrieve_schema(questions: DataFrame, points: DataFrame, k: int = 10) -> DataFrame:
+def retrieve_schema(questions: DataFrame, points: DataFrame, k: int = 10,
+                    hits: DataFrame | None = None) -> DataFrame:
     """Each question's top tables by description similarity with their schema chunks.
 
     Chunks are summarised per (project, table) before they meet the hits, so
-    the join carries one row per table.
+    the join carries one row per table.  ``hits`` may carry a precomputed
+    top-k over the description points.
     """
     desc = points.where(F.col("collection") == "table_descriptions")
-    hits = similarity_top_k(questions, desc, k).join(
+    if hits is None:
+        hits = similarity_top_k(questions, desc, k)
+    hits = hits.select("question_id", "rank", "point_id").join(
         desc.select("point_id", meta_text("name").alias("table_name")), "point_id")
     best = hits.groupBy("question_id", "table_name").agg(F.min("rank").alias("rank"))
     content = F.try_parse_json(F.col("content"))

@@ -114,27 +114,43 @@ def describe_columns(spark: SparkSession, root: str, model: gen.Model) -> DataFr
 def ask_questions_batch(spark: SparkSession, root: str, model: gen.Model) -> DataFrame:
     """Answer a table of questions end to end and store the answers.
 
-    Questions with a saved answer reuse its SQL; the others get SQL-pair
-    examples, instructions and schema context, a prompt and a model reply,
-    and their recorded correction attempts decide the final SQL.  The answer
-    table is written and returned.
+    One blocked similarity pass ranks saved answers, SQL pairs, non-global
+    instructions and table descriptions for every question at once (ranked
+    per collection).  Questions with a saved answer scoring 0.9 or more reuse
+    its SQL; the others get SQL-pair examples, instructions and schema
+    context, a prompt and a model reply, and their recorded correction
+    attempts decide the final SQL.  The answer table is written and returned.
     """
     questions = read_table(spark, root, "asked_questions")
     points = read_table(spark, root, "index_points")
+    inst = rt.instruction_points(points)
+    searchable = points.where(F.col("collection").isin(
+        "historical_question", "sql_pairs", "table_descriptions")) \
+        .unionByName(inst.where(~F.col("is_default")).select(*points.columns))
+    hits = rt.similarity_top_k(questions, searchable, 10, by="collection")
+    hits = write_table(hits, work_path(spark, "question_hits"))
+
+    def of(collection: str) -> DataFrame:
+        return hits.where(F.col("collection") == collection).drop("collection")
+
     hist = points.where(F.col("collection") == "historical_question")
-    reuse = rt.score_filter(rt.similarity_top_k(questions, hist, 1), 0.9, 1) \
+    reuse = rt.score_filter(of("historical_question").where(F.col("rank") == 1), 0.9, 1) \
         .join(hist.select("point_id", rt.meta_text("sql").alias("history_sql")), "point_id") \
         .select("question_id", "history_sql")
     todo = questions.join(reuse, "question_id", "left_anti")
     pairs = points.where(F.col("collection") == "sql_pairs")
-    examples = rt.score_filter(rt.similarity_top_k(todo, pairs, 10), 0.7, 10) \
+    examples = rt.score_filter(of("sql_pairs"), 0.7, 10) \
+        .join(todo.select("question_id"), "question_id", "left_semi") \
         .join(pairs.select("point_id", rt.meta_text("sql").alias("sql")), "point_id") \
         .groupBy("question_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(
             F.struct("rank", "sql"))), lambda s: s["sql"]), "\n\n").alias("examples"))
-    instructions = rt.retrieve_instructions(todo, points) \
+    instructions = rt.retrieve_instructions(todo, points, hits=of("instructions")
+                                            .join(todo.select("question_id"), "question_id",
+                                                  "left_semi")) \
         .groupBy("question_id").agg(F.array_join(F.array_sort(F.collect_set("instruction")), "\n")
                                     .alias("instructions"))
-    contexts = rt.render_context(rt.retrieve_schema(todo, points, 10))
+    contexts = rt.render_context(rt.retrieve_schema(todo, points, 10,
+                                                    hits=of("table_descriptions")))
     rows = todo.select("question_id", "project_id", "text") \
         .join(contexts.select("question_id", "context"), "question_id", "left") \
         .join(examples, "question_id", "left").join(instructions, "question_id", "left")

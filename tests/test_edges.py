@@ -153,3 +153,20 @@ def test_map_enum_and_spine(spark):
     spine = semantic.date_spine(spark, dt.date(2024, 1, 30), dt.date(2024, 2, 2))
     assert spine.count() == 4
     assert semantic.date_spine(spark, dt.date(2024, 2, 2), dt.date(2024, 1, 1)).count() == 0
+
+
+def test_grouped_similarity_equals_separate_searches(spark):
+    from tests.compare import data_dir
+    root = data_dir("sf0.01")
+    questions = spark.read.parquet(f"{root}/asked_questions.parquet")
+    points = spark.read.parquet(f"{root}/index_points.parquet")
+    colls = ["sql_pairs", "historical_question", "table_descriptions"]
+    together = retrieval.similarity_top_k(questions, points.where(F.col("collection").isin(*colls)),
+                                          10, by="collection")
+    got = sorted(map(tuple, together.select("collection", "question_id", "rank", "point_id")
+                     .collect()))
+    want = []
+    for c in colls:
+        one = retrieval.similarity_top_k(questions, points.where(F.col("collection") == c), 10)
+        want += [(c, r.question_id, r.rank, r.point_id) for r in one.collect()]
+    assert got == sorted(want)
