@@ -200,3 +200,21 @@ SELECT u.unit, CASE u.unit WHEN 'year' THEN date_trunc('year', d) WHEN 'yearmont
                             ELSE d END::DATE AS bucket, count(*) AS records, sum(a) AS amount_sum
 FROM d, (VALUES ('year'), ('yearmonth'), ('yearmonthdate')) u(unit) GROUP BY 1, 2
 """
+
+
+VIEW_DOCUMENTS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY created_at, response_id) AS rn
+           FROM thread_responses),
+p AS (SELECT a.response_id, b.question AS hq, b.rn AS brn
+      FROM o a JOIN o b ON b.thread_id = a.thread_id AND b.rn < a.rn AND b.rn >= a.rn - 10
+      WHERE a.view_id IS NOT NULL AND b.sql IS NOT NULL AND b.sql <> ''),
+k AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY brn DESC) AS back FROM p),
+h AS (SELECT response_id, list(hq ORDER BY brn) AS qs FROM k WHERE back <= 5 GROUP BY response_id),
+v AS (SELECT o.view_id, o.project_id, o.sql, o.created_at, o.response_id,
+        array_to_string(list_concat(coalesce(h.qs, []::VARCHAR[]), [o.question]), ' ') AS content
+      FROM o LEFT JOIN h ON h.response_id = o.response_id WHERE o.view_id IS NOT NULL)
+SELECT view_id, arg_max(project_id, (created_at, response_id)) AS project_id,
+       arg_max(content, (created_at, response_id)) AS content,
+       arg_max(sql, (created_at, response_id)) AS sql
+FROM v GROUP BY view_id
+"""
