@@ -200,19 +200,34 @@ def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5)
     """For each response, up to ``keep`` of the ``window`` preceding responses of
     its thread that carry SQL, oldest first, and the prompt they form.
 
-    The window is per thread, so each frame is bounded by ``window`` rows.
+    Responses are numbered within their thread by a distributed running count
+    (so a very long thread is numbered across many tasks), each response
+    looks back ``window`` positions through an equi-join on (thread,
+    position), and only the at most ``window`` earlier turns of one response
+    are gathered together.
     """
-    order = Window.partitionBy("thread_id").orderBy("created_at", "response_id") \
-        .rowsBetween(-window, -1)
-    prev = F.collect_list(F.struct("response_id", "question", "sql")).over(order)
-    with_prev = responses.withColumn("__prev", prev)
-    kept = F.filter("__prev", lambda x: x["sql"].isNotNull() & (x["sql"] != ""))
-    tail = F.slice(kept, F.greatest(F.size(kept) - (keep - 1), F.lit(1)), keep)
-    with_hist = with_prev.withColumn("__hist", tail)
-    qs = F.transform("__hist", lambda x: x["question"])
-    return with_hist.select(
+    from tessera.operators.relational import prefix_sum
+
+    numbered = prefix_sum(responses.withColumn("__one", F.lit(1)), ["created_at", "response_id"],
+                          "__one", "__pos", partition_by=["thread_id"]).drop("__one")
+    wanted = numbered.select("thread_id", "response_id", "__pos",
+                             F.explode(F.sequence(F.lit(1), F.lit(window))).alias("__off")) \
+        .withColumn("__target", F.col("__pos") - F.col("__off")).where(F.col("__target") >= 1)
+    earlier = numbered.where(F.col("sql").isNotNull() & (F.col("sql") != "")).select(
+        F.col("thread_id").alias("__t"), F.col("__pos").alias("__p"),
+        F.col("response_id").alias("__rid"), F.col("question").alias("__q"))
+    turns = wanted.join(earlier, (F.col("thread_id") == F.col("__t"))
+                        & (F.col("__target") == F.col("__p"))) \
+        .groupBy("response_id").agg(F.array_sort(F.collect_list(
+            F.struct("__off", "__rid", "__q"))).alias("__turns"))
+    newest = F.reverse(F.slice("__turns", 1, keep))
+    out = responses.join(turns, "response_id", "left") \
+        .withColumn("__hist", F.coalesce(newest, F.array().cast(
+            "array<struct<__off:int,__rid:bigint,__q:string>>")))
+    qs = F.transform("__hist", lambda x: x["__q"])
+    return out.select(
         "response_id", "thread_id", "project_id", "question", "sql", "view_id", "created_at",
-        F.transform("__hist", lambda x: x["response_id"]).alias("history_ids"),
+        F.transform("__hist", lambda x: x["__rid"]).alias("history_ids"),
         qs.alias("history_questions"),
         F.array_join(F.concat(qs, F.array("question")), " ").alias("prompt"))
 
