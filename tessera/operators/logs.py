@@ -269,3 +269,13 @@ def variant_text(v: Column, path: str) -> Column:
     field = F.try_variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(v, path, "string")) \
         .when(field.isNotNull() & ~F.is_variant_null(field), F.to_json(field))
+
+
+def manifest_integrity(deploys: DataFrame) -> DataFrame:
+    """Whether each deployment's stored hash is the SHA-1 of its manifest text,
+    compared as lower-case hex; a mismatch means the manifest or its hash was
+    altered after the deploy was recorded."""
+    computed = F.sha1(F.encode(F.col("manifest"), "UTF-8"))
+    return deploys.select("deploy_id", "project_id", "status", "hash",
+                          computed.alias("computed_hash"),
+                          F.coalesce(F.lower("hash") == computed, F.lit(False)).alias("matches"))

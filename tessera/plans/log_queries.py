@@ -218,3 +218,15 @@ SELECT view_id, arg_max(project_id, (created_at, response_id)) AS project_id,
        arg_max(sql, (created_at, response_id)) AS sql
 FROM v GROUP BY view_id
 """
+
+
+def deploy_manifest_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Per deployment, the stored manifest hash against a fresh SHA-1 of the manifest."""
+    return logs.manifest_integrity(read_table(spark, root, "deploy_log"))
+
+
+DEPLOY_MANIFEST_INTEGRITY_SQL = """
+SELECT deploy_id, project_id, status, hash, sha1(manifest) AS computed_hash,
+       coalesce(lower(hash) = sha1(manifest), false) AS matches
+FROM deploy_log
+"""
