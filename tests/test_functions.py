@@ -41,3 +41,21 @@ def test_cumulative_metric(spark):
     out = semantic.cumulative_metric(spark, df, "t", F.sum("v"), dt.date(2024, 1, 1),
                                      dt.date(2024, 1, 4), "DAY", "day").orderBy("day").collect()
     assert [(r.value, r.running_total) for r in out] == [(2.0, 2.0), (0.0, 2.0), (3.0, 5.0), (0.0, 5.0)]
+
+
+def test_epoch_seconds_floors_and_literals_ignore_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 59, 500000),),
+                                (dt.datetime(1970, 1, 1, 0, 0, 1, 900000),),
+                                (dt.datetime(2024, 1, 1),)], "t timestamp_ntz")
+    got = [r[0] for r in df.select(scalars.epoch_seconds("t")).collect()]
+    assert got == [-1, 1, 1704067200]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        n = df.where(F.col("t") >= scalars.literal(dt.datetime(2024, 1, 1))).count()
+        hours = df.select(scalars.truncate("t", "hour").alias("h")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert n == 1
+    assert [r.h for r in hours] == [dt.datetime(1969, 12, 31, 23), dt.datetime(1970, 1, 1, 0),
+                                    dt.datetime(2024, 1, 1)]
