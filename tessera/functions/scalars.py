@@ -54,15 +54,31 @@ def epoch_to_timestamp(c: ColumnOrName, unit: str = "seconds") -> Column:
     return EPOCH_UNITS[unit](_c(c))
 
 
+#: Follows a text inside an array, to tell whether the text was read to its end.
+JSON_END = "\u0001end"
+
+
+def strict_json(c: ColumnOrName) -> Column:
+    """The JSON value that the whole text is; null where anything follows it.
+
+    ``try_parse_json`` stops after the first value.  Read as an array of the text and
+    a mark, the text must give one element.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _c(c), F.lit(', "\\u0001end"]')))
+    parts = F.try_variant_get(both, "$", "array<variant>")
+    ended = F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == JSON_END
+    return F.when((F.size(parts) == 2) & ended, F.get(parts, F.lit(0)))
+
+
 def json_lax(c: ColumnOrName, path: str, type_: str) -> Column:
     """A JSON path of a text column converted leniently: null when the text is
     not JSON, the path is missing or the value does not convert."""
-    return F.try_variant_get(F.try_parse_json(_c(c)), path, type_)
+    return F.try_variant_get(strict_json(c), path, type_)
 
 
 def json_array(c: ColumnOrName, path: str) -> Column:
     """The JSON array at ``path`` as an array of JSON values (explode it for rows)."""
-    return F.try_variant_get(F.try_parse_json(_c(c)), path, "array<variant>")
+    return F.try_variant_get(strict_json(c), path, "array<variant>")
 
 
 def shift_zone(c: ColumnOrName, source_zone: str, target_zone: str) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import strict_json
+
 # Characters a reference name may not contain; each becomes one underscore:
 # ! @ # $ % ^ & * ( ) + { } [ ] ' " , . - and space.
 NAME_PUNCTUATION = r"""[!@#$%^&*()+{}\[\]'",. \-]"""
@@ -49,7 +51,7 @@ def clean_sql_reply(c: Column) -> Column:
     string literals are left alone.
     """
     trimmed = trim_ws(c)
-    parsed = F.try_parse_json(trimmed)
+    parsed = strict_json(trimmed)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     sql_field = F.try_variant_get(parsed, "$.sql", "string")
     sql_is_text = F.coalesce(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import clean_sql_reply
+from tessera.session import stage_table
 
 Model = Callable[[list[str]], list[str]]
 
@@ -43,7 +44,10 @@ def render_prompt(template: str, fields: Mapping[str, Column | str]) -> Column:
 
 def generate(rows: DataFrame, prompt: Column, model: Model, batch: int = 16,
              out: str = "reply") -> DataFrame:
-    """Add the model's reply to every row's prompt, ``batch`` prompts per call."""
+    """Add the model's reply to every row's prompt, ``batch`` prompts per call.
+
+    The rows are written with their replies, so that nothing downstream asks again.
+    """
     @F.pandas_udf(T.StringType())
     def _call(it: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for prompts in it:
@@ -53,7 +57,7 @@ def generate(rows: DataFrame, prompt: Column, model: Model, batch: int = 16,
                 replies.extend(model(values[start:start + batch]))
             yield pd.Series(replies, dtype="object")
 
-    return rows.withColumn("prompt", prompt).withColumn(out, _call(F.col("prompt")))
+    return stage_table(rows.withColumn("prompt", prompt).withColumn(out, _call(F.col("prompt"))), "replies")
 
 
 def clean_replies(df: DataFrame, reply: str, out: str = "cleaned_sql") -> DataFrame:
@@ -148,8 +152,8 @@ def describe_columns(columns: DataFrame, model: Model, batch: int = 50) -> DataF
 
     Columns are numbered per model and cut into batches of ``batch``; each
     batch becomes one prompt listing its columns; the model answers a JSON
-    list of {"name", "description"}; invented names are dropped by a semi join
-    against the batch's columns.
+    list of {"name", "description"}.  Names that are not in the batch are
+    dropped, and of several replies for a column the first one counts.
     """
     w = Window.partitionBy("model_id").orderBy("ordinal", "column_id")
     numbered = columns.withColumn("__b", F.floor((F.row_number().over(w) - 1) / batch))
@@ -160,10 +164,10 @@ def describe_columns(columns: DataFrame, model: Model, batch: int = 50) -> DataF
     prompt = F.concat(F.lit("Describe each column of model "), F.col("model_name"),
                       F.lit(" as a JSON list of {name, description}:\n"), F.col("__cols"))
     replied = generate(batches, prompt, model)
-    items = replied.select("model_id", F.explode(F.from_json(
-        "reply", "array<struct<name:string,description:string>>")).alias("d"))
-    items = items.select("model_id", F.col("d.name").alias("column_name"),
-                         F.col("d.description").alias("description"))
-    real = columns.select("model_id", "column_name", "column_id")
-    return items.join(real, ["model_id", "column_name"]).select(
+    items = replied.select("model_id", "__b", F.posexplode(F.from_json(
+        "reply", "array<struct<name:string,description:string>>")).alias("place", "d"))
+    items = items.groupBy("model_id", "__b", F.col("d.name").alias("column_name")) \
+        .agg(F.min_by("d.description", "place").alias("description"))
+    real = numbered.select("model_id", "__b", "column_name", "column_id")
+    return items.join(real, ["model_id", "__b", "column_name"]).select(
         "column_id", "model_id", "column_name", "description")

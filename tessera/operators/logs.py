@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import literal
+from tessera.functions.scalars import literal, strict_json
 from tessera.functions.text import trim_ws
 
 
@@ -72,7 +72,8 @@ def summarize_payloads(log: DataFrame, response: str = "response_payload") -> Da
     is_run = F.col("api_type") == "RUN_SQL"
     is_chart = F.col("api_type") == "GENERATE_VEGA_CHART"
     obj = "map<string,variant>"
-    staged = calls.withColumn("__m", F.when(is_run | is_chart, F.from_json(F.col(response), obj)))
+    staged = calls.withColumn("__m", F.when(
+        (is_run | is_chart) & strict_json(response).isNotNull(), F.from_json(F.col(response), obj)))
     staged = staged.withColumn("__vs", F.when(is_chart, F.from_json(F.to_json(F.col("__m")["vegaSpec"]), obj)))
     staged = staged.withColumn("__d", F.from_json(F.to_json(F.col("__vs")["data"]), obj))
     staged = staged.withColumns({
@@ -208,12 +209,13 @@ def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5)
     """
     from tessera.operators.relational import prefix_sum
 
-    numbered = prefix_sum(responses.withColumn("__one", F.lit(1)), ["created_at", "response_id"],
-                          "__one", "__pos", partition_by=["thread_id"]).drop("__one")
+    numbered = prefix_sum(responses.select("thread_id", "response_id", "created_at", F.lit(1).alias("__one")),
+                          ["created_at", "response_id"], "__one", "__pos", partition_by=["thread_id"]).drop("__one")
     wanted = numbered.select("thread_id", "response_id", "__pos",
                              F.explode(F.sequence(F.lit(1), F.lit(window))).alias("__off")) \
         .withColumn("__target", F.col("__pos") - F.col("__off")).where(F.col("__target") >= 1)
-    earlier = numbered.where(F.col("sql").isNotNull() & (F.col("sql") != "")).select(
+    texts = responses.where("sql <> ''").select("response_id", "question")
+    earlier = numbered.join(texts, "response_id").select(
         F.col("thread_id").alias("__t"), F.col("__pos").alias("__p"),
         F.col("response_id").alias("__rid"), F.col("question").alias("__q"))
     turns = wanted.join(earlier, (F.col("thread_id") == F.col("__t"))
@@ -250,7 +252,7 @@ def response_records(log: DataFrame, response: str = "response_payload") -> Data
     """
     calls = distinct_calls(log.where(F.upper("api_type") == "RUN_SQL"),
                            ["project_id", "api_type", response])
-    arr = F.try_variant_get(F.try_parse_json(F.col(response)), "$.records", "array<variant>")
+    arr = F.try_variant_get(strict_json(response), "$.records", "array<variant>")
     recs = calls.select("id", "project_id", F.explode(arr).alias("r"))
     return recs.where(F.schema_of_variant("r").startswith("OBJECT"))
 

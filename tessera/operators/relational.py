@@ -46,13 +46,10 @@ def latest_slice(df: DataFrame, ts: str, span: str) -> DataFrame:
     """Rows within ``span`` (an interval literal such as '5 minutes') up to the
     newest ``ts`` in the data.
 
-    The bound is one global aggregate; joining its single row is a broadcast
-    of a frame whose size is one row by construction.
+    The bound is a scalar subquery, so the scan can skip what lies before it.
     """
-    bound = df.agg(F.max(ts).alias("__hi"))
-    bound = bound.withColumn("__lo", F.col("__hi") - F.expr(f"INTERVAL {span}"))
-    out = df.join(F.broadcast(bound), (F.col(ts) >= F.col("__lo")) & (F.col(ts) <= F.col("__hi")))
-    return out.drop("__lo", "__hi")
+    bound = df.agg((F.max(ts) - F.expr(f"INTERVAL {span}")).alias("lowest")).scalar()
+    return df.where(F.col(ts) >= bound)
 
 
 def expand_interval(df: DataFrame, start: ColumnOrName, end: ColumnOrName, unit: str = "MONTH",

@@ -4,7 +4,7 @@ it as an argument; any function from prompts to replies will do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import generation as gen
@@ -67,23 +67,30 @@ def _question_contexts(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return questions, contexts
 
 
-def _thread_history(spark: SparkSession, root: str) -> DataFrame:
-    """The latest history prompt of each thread (questions of its turns with SQL)."""
+def _thread_history(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
+    """(question_id, history): the history prompt of each question's thread as it
+    stood before the question was asked."""
     hist = logs.conversation_history(read_table(spark, root, "thread_responses"))
-    latest = hist.groupBy("thread_id").agg(F.max_by(
-        F.array_join(F.concat("history_questions", F.array("question")), "\n"),
-        F.struct("created_at", "response_id")).alias("history"))
-    return latest
+    turns = hist.select("thread_id", F.col("created_at").alias("at"), F.lit(1).alias("said"), "response_id",
+                        F.lit(None).cast("bigint").alias("question_id"), F.array_join(
+                            F.concat("history_questions", F.array("question")), "\n").alias("history"))
+    asked = questions.where("thread_id is not null").select(
+        "thread_id", F.col("asked_at").alias("at"), F.lit(0).alias("said"), F.lit(None).cast("bigint").alias("response_id"),
+        "question_id", F.lit(None).cast("string").alias("history"))
+    before = Window.partitionBy("thread_id").orderBy("at", "said", "response_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return turns.unionByName(asked).withColumn("history", F.last("history", ignorenulls=True).over(before)) \
+        .where("question_id is not null").select("question_id", "history")
 
 
 def generate_replies(spark: SparkSession, root: str, model: gen.Model) -> DataFrame:
     """Prompt per asked question from its retrieved schema and thread history,
     with the model's reply; replies are kept by question before use."""
     questions, contexts = _question_contexts(spark, root)
-    history = _thread_history(spark, root)
+    history = _thread_history(spark, root, questions)
     rows = questions.select("question_id", "project_id", "thread_id", "text") \
         .join(contexts.select("question_id", "context"), "question_id", "left") \
-        .join(history, "thread_id", "left")
+        .join(history, "question_id", "left")
     prompt = gen.render_prompt(SQL_TEMPLATE, {"context": "context", "history": "history",
                                               "question": "text"})
     replied = gen.generate(rows, prompt, model)
@@ -136,7 +143,7 @@ def ask_questions_batch(spark: SparkSession, root: str, model: gen.Model) -> Dat
     hist = points.where(F.col("collection") == "historical_question")
     reuse = rt.score_filter(of("historical_question").where(F.col("rank") == 1), 0.9, 1) \
         .join(hist.select("point_id", rt.meta_text("sql").alias("history_sql")), "point_id") \
-        .select("question_id", "history_sql")
+        .where("history_sql <> ''").select("question_id", "history_sql")
     todo = questions.join(reuse, "question_id", "left_anti")
     pairs = points.where(F.col("collection") == "sql_pairs")
     examples = rt.score_filter(of("sql_pairs"), 0.7, 10) \
@@ -158,13 +165,15 @@ def ask_questions_batch(spark: SparkSession, root: str, model: gen.Model) -> Dat
                 "### INSTRUCTIONS ###\n{instructions}\n### QUESTION ###\n{question}\n")
     prompt = gen.render_prompt(template, {"context": "context", "examples": "examples",
                                           "instructions": "instructions", "question": "text"})
-    replied = gen.clean_replies(gen.generate(rows, prompt, model), "reply")
+    replied = gen.clean_replies(gen.generate(rows.where("context is not null"), prompt, model), "reply")
     outcomes = gen.resolve_attempts(read_table(spark, root, "sql_attempts"))
+    status = F.coalesce("status", F.lit("GENERATED_ONLY"))
+    answer = F.when(status.isin("SUCCESS", "GENERATED_ONLY"), F.coalesce("sql", "cleaned_sql"))
     generated = replied.join(outcomes, "question_id", "left").select(
-        "question_id", "project_id", F.lit("GENERATED").alias("route"),
-        F.when(F.col("context").isNull(), "NO_RELEVANT_DATA")
-        .otherwise(F.coalesce("status", F.lit("GENERATED_ONLY"))).alias("status"),
-        F.coalesce(F.col("sql"), F.col("cleaned_sql")).alias("sql"))
+        "question_id", "project_id", F.lit("GENERATED").alias("route"), status.alias("status"), answer.alias("sql"))
+    generated = generated.unionByName(rows.where("context is null").select(
+        "question_id", "project_id", F.lit("GENERATED").alias("route"), F.lit("NO_RELEVANT_DATA").alias("status"),
+        F.lit(None).cast("string").alias("sql")))
     reused = questions.join(reuse, "question_id").select(
         "question_id", "project_id", F.lit("HISTORY").alias("route"),
         F.lit("SUCCESS").alias("status"), F.col("history_sql").alias("sql"))

@@ -17,7 +17,7 @@ from tessera.operators.relational import (
     expand_interval, filter_period, latest_slice, ratio, running_total, string_agg, top_k,
     week_start_sunday, whole_months_before,
 )
-from tessera.functions.scalars import epoch_seconds
+from tessera.functions.scalars import epoch_seconds, strict_json
 from tessera.operators.semantic import lookup
 from tessera.sources.tables import read_table
 
@@ -383,7 +383,8 @@ def lenient_int(text_col: str, path: str) -> F.Column:
     """A JSON field read as an integer: a JSON integer or a string of an optional
     sign and digits; anything else is null."""
     raw = F.get_json_object(F.col(text_col), path)
-    return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
+    whole = strict_json(text_col).isNotNull()
+    return F.when(whole & raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
 
 
 def events_by_prop_value(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.scalars import truncate
@@ -79,6 +80,8 @@ class UsageStore:
         return f"{self.root}/usage"
 
 
+#: Files, and so tasks, over which the calls of a month are spread.
+MONTH_FILES = 8
 USAGE_COLUMNS = ["project_id", "created_at", "api_type", "status_code", "duration_ms"]
 
 
@@ -93,13 +96,14 @@ def usage_batch(store: UsageStore):
         calls = logs.distinct_calls(batch.where(F.col("created_at").isNotNull()), USAGE_COLUMNS) \
             .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
         months = calls.select("month").distinct()
+        schema = T.StructType([*calls.schema.fields, T.StructField("batch_id", T.LongType())])
         if _exists(spark, store.calls):
-            earlier = spark.read.parquet(store.calls).where(F.col("batch_id") < batch_id) \
+            earlier = spark.read.schema(schema).parquet(store.calls).where(F.col("batch_id") < batch_id) \
                 .join(months, "month", "left_semi").select("id", "month")
             calls = calls.join(earlier, ["id", "month"], "left_anti")
-        calls.repartition("month").write.mode("overwrite").partitionBy("month") \
+        calls.repartition("month", F.pmod(F.xxhash64("id"), F.lit(MONTH_FILES))).write.mode("overwrite").partitionBy("month") \
             .parquet(f"{store.calls}/batch_id={batch_id}")
-        stored = spark.read.parquet(store.calls).join(months, "month", "left_semi")
+        stored = spark.read.schema(schema).parquet(store.calls).join(months, "month", "left_semi")
         usage = logs.usage_daily(stored.drop("batch_id")) \
             .withColumn("month", F.trunc("day", "month"))
         usage.repartition("month").write.mode("overwrite") \
@@ -180,7 +184,8 @@ def dashboard_batch(store: MetricStore):
             part.repartition("month").write.mode("overwrite").partitionBy("month") \
                 .parquet(f"{store.partials}/batch_id={batch_id}")
             months = part.select("month").distinct()
-            stored = spark.read.parquet(store.partials).join(months, "month", "left_semi")
+            schema = T.StructType([*part.schema.fields, T.StructField("batch_id", T.LongType())])
+            stored = spark.read.schema(schema).parquet(store.partials).join(months, "month", "left_semi")
             merge_partials(stored.drop("batch_id")).repartition("month").write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store.metric)
             status, error = "SUCCEEDED", None
