@@ -44,8 +44,8 @@ def codewords(languages: int, bits: int = CODE_BITS, seed: int = 11) -> np.ndarr
     for _ in range(200):
         code = rng.choice([-1, 1], (languages, bits))
         distance = (bits - code @ code.T) // 2 + bits * np.eye(languages, dtype=int)
-        if distance.min() > apart:
-            best, apart = code, distance.min()
+        if distance.min(initial=bits) > apart:
+            best, apart = code, distance.min(initial=bits)
     return best
 
 

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.samples import about
+
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, group whose length counts, least length.  Kinds at one place sort in this order.
 PATTERNS = [
@@ -58,26 +60,29 @@ def random_string_model(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> list
     ones of a sample of about ``rows`` documents, less what the patterns recognise.
     Entry ``i * len(ALPHABET) + j`` is that of character ``j`` after ``i``.
     """
-    share = min(1.0, rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
+    digest = F.sha2(F.col("id").cast("string"), 256)
     plain = F.col("text")
     for _, pattern, _, _ in PATTERNS:
         plain = F.regexp_replace(plain, pattern, " ")
-    strings = sample.select(F.lit(1).alias("random"), F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("s")) \
-        .unionByName(sample.select(F.lit(0).alias("random"), F.explode(
+    strings = docs.sparkSession.range(rows).select(
+        F.lit(1).alias("random"), F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("s")) \
+        .unionByName(about(docs, rows, "doc_id").select(F.lit(0).alias("random"), F.explode(
             F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("s")))
     pairs = strings.select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("s") - 1), lambda i: F.substring("s", i, F.lit(2)))).alias("pair")) \
         .groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n"))
     seen = {(r["random"], r["pair"]): r["n"] for r in pairs.collect()}  # at most one row per pair of characters
-    size = len(ALPHABET)
-    ratios = []
-    for a in ALPHABET:
-        total = [sum(seen.get((k, a + b), 0) for b in ALPHABET) + size for k in (0, 1)]
-        ratios += [math.log((seen.get((1, a + b), 0) + 1) / total[1]) - math.log((seen.get((0, a + b), 0) + 1) / total[0])
-                   for b in ALPHABET]
-    return ratios
+
+    def chances(kind: int) -> list[float]:
+        """Log probability of each character after each other; rare pairs lean on the character alone."""
+        alone = {b: 1 + sum(seen.get((kind, a + b), 0) for a in ALPHABET) for b in ALPHABET}
+        every, out = sum(alone.values()), []
+        for a in ALPHABET:
+            row = [seen.get((kind, a + b), 0) + len(ALPHABET) * alone[b] / every for b in ALPHABET]
+            out += [math.log(n / sum(row)) for n in row]
+        return out
+
+    return [r - o for r, o in zip(chances(1), chances(0), strict=True)]
 
 
 def _log_ratio(token: Column, model: list[float]) -> Column:
