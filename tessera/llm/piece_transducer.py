@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED = 300_000
+CACHED = 500_000
 CACHED_PAIRS = 1_000_000
 
 
@@ -44,7 +44,10 @@ class PieceTransducer:
         self.scores = {p: sp.get_score(i) for p, i in self.ids.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces that run on across a space are not supported")
-        self.longest = max(map(len, self.ids))
+        #: Length of the longest arc by its first three characters; 2 where no arc has them.
+        self.reach: dict[str, int] = {}
+        for p in self.ids:
+            self.reach[p[:3]] = max(len(p), self.reach.get(p[:3], 2))
         self.written = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()} \
             | {i: bytes([b]) for b, i in self.bytes.items()}
         stops = "" if "\n" in self.ids else "\n"
@@ -75,10 +78,10 @@ class PieceTransducer:
 
     def _path(self, text: str) -> list[int]:
         """Ids on the path of finite weight through ``text``, whose characters all have pieces."""
-        ids, size, longest = self.ids, len(text), self.longest
+        ids, size, reach = self.ids, len(text), self.reach
         path: list[tuple[int, int]] = []  # piece, where it ends
         closed: set[tuple[int, int]] = set()  # states that no path of finite weight leaves
-        at, end = 0, min(size, longest)
+        at, end = 0, min(size, reach.get(text[:3], 2))
         while at < size:
             while end > at:
                 piece = ids.get(text[at:end])
@@ -88,7 +91,7 @@ class PieceTransducer:
                 end -= 1
             if end > at:
                 path.append((piece, end))
-                at, end = end, min(size, end + longest)
+                at, end = end, min(size, end + reach.get(text[end:end + 3], 2))
             else:
                 piece, end = path.pop()
                 closed.add((end, piece))
