@@ -47,9 +47,9 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     hops, most = [stage_table(step, "hops")], messages.count()
     while 2 ** (len(hops) - 1) <= most and not (last := hops[-1]).where("up is not null").isEmpty():
         above = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("worth").alias("more"))
-        hops.append(stage_table(last.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"),
-            (F.col("worth") + F.coalesce("more", F.lit(0.0))).alias("worth")), "hops"))
+        higher = last.where("up is not null").join(above, ["tree", "up"], "left").select(
+            "tree", "id", F.col("next").alias("up"), (F.col("worth") + F.coalesce("more", F.lit(0.0))).alias("worth"))
+        hops.append(stage_table(higher.unionByName(last.where("up is null")), "hops"))
     order = Window.partitionBy("tree").orderBy(F.desc("worth"), "id")
     ends = hops[-1].where("up is null").join(leaves, ["tree", "id"], "left_semi")
     paths = ends.withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches) \
