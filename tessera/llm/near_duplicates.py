@@ -9,7 +9,8 @@ Two properties keep this linear in the number of texts.  A text whose retained
 values are mostly its own cannot be similar to any other, so passages shared by
 thousands of texts lead to no pairs.  And within a list, texts are compared with
 a few hubs, those that hold the most widely shared values, instead of with each
-other; lists of a text's rarest shared values bring together what the hubs miss.
+other.  That joins most groups.  Lists whose texts are still apart afterwards are
+compared in full, in blocks of bounded size that return links only.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ HUBS = 4
 #: Estimates from a sketch may fall short of the true percentage by this much
 #: (six standard deviations at a similarity of 80 percent).
 MARGIN = 30
+#: Shingles of one side of a block of full comparisons, and what a text counts for at least.
+BLOCK_SHINGLES = 400_000
+LEAST_SHINGLES = 200
+#: Shingles compared at once within a block.
+COLUMNS = 4096
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -94,9 +100,8 @@ def _candidates(sketched: DataFrame, originals: DataFrame, percent: int) -> Data
         .select("doc_id", "size", "weight", F.slice("held", 1, LIST_ENTRIES)["value"].alias("entries"))
 
 
-def _links(texts: DataFrame, sketched: DataFrame, originals: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different texts that are similar enough by their full sets."""
-    found = stage_table(_candidates(sketched, originals, percent), "candidates")
+def _hub_links(texts: DataFrame, sketched: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of a hub and another text of its list that are similar enough by their full sets."""
     lists = found.select("doc_id", "size", "weight", F.explode("entries").alias("value"))
     first = Window.partitionBy("value").orderBy(F.desc("weight"), "doc_id")
     hubs = stage_table(lists.withColumn("place", F.row_number().over(first)).where(F.col("place") <= HUBS)
@@ -120,6 +125,71 @@ def _links(texts: DataFrame, sketched: DataFrame, originals: DataFrame, width: i
         .select("a", "b")
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    shared = np.intersect1d(*flat)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        part = shared[start:start + COLUMNS]
+        held = []
+        for side, row, values in zip((left, right), rows, flat):
+            column = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            there = part[column] == values
+            matrix = np.zeros((len(side), len(part)), np.float32)
+            matrix[row[there], column[there]] = 1
+            held.append(matrix)
+        counts += held[0] @ held[1].T
+    return counts.astype(np.int64)
+
+
+def _links_of_block(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links from the texts that seek a partner to one text of each other component."""
+    def run(block: pa.Table) -> pa.Table:
+        seeks = block["seeks"].to_numpy()
+        component = block["component"].to_numpy()
+        sets = [np.asarray(x.values) for x in block["shingles"]]
+        sides = [np.flatnonzero(seeks), np.flatnonzero(~seeks)]
+        ends = np.zeros((0, 2), np.int64)
+        if len(sides[0]) and len(sides[1]):
+            common = _common(*([sets[i] for i in side] for side in sides))
+            size = [np.array([len(sets[i]) for i in side]) for side in sides]
+            own, other = (component[side] for side in sides)
+            alike = 100 * common >= percent * (size[0][:, None] + size[1][None, :] - common)
+            i, j = np.nonzero(alike & (own[:, None] != other[None, :]))
+            ends = np.unique(np.stack([own[i], other[j]], 1), axis=0)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+    return run
+
+
+def _missed_links(texts: DataFrame, found: DataFrame, components: DataFrame, width: int,
+                  percent: int) -> DataFrame:
+    """Pairs (a, b) of components that hold similar texts, none of them a hub.
+
+    In a list, every text outside the largest component is compared with all others.
+    """
+    lists = stage_table(found.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.explode("entries").alias("value"), F.coalesce("component", "doc_id").alias("component"),
+        F.greatest("size", F.lit(LEAST_SHINGLES)).alias("load")), "lists")
+    apart = lists.groupBy("value", "component").agg(F.count(F.lit(1)).alias("texts"), F.sum("load").alias("load")) \
+        .groupBy("value").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
+                              F.count(F.lit(1)).alias("components"), F.sum("texts").alias("texts"),
+                              F.ceil(F.sum("load") / BLOCK_SHINGLES).cast("int").alias("blocks")) \
+        .where((F.col("components") > 1) & (F.col("texts") > HUBS + 1))
+    members = stage_table(lists.drop("load").join(apart.select("value", "largest", "blocks"), "value"), "members")
+    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _full_sets(width), "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"])
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    seeking = members.where("component <> largest").select(
+        "doc_id", "value", "component", F.lit(True).alias("seeks"), block.alias("row"), others.alias("column"))
+    asked = members.select(
+        "doc_id", "value", "component", F.lit(False).alias("seeks"), others.alias("row"), block.alias("column"))
+    return seeking.unionByName(asked).join(stage_table(sets, "member_sets"), "doc_id") \
+        .groupBy("value", "row", "column").applyInArrow(_links_of_block(percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -136,9 +206,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id bigint, size bigint, print_a bigint, print_b bigint, sketch array<bigint>"), "sketches")
     linkable = sketched.where("doc_id is not null and size > 0")
     copies = stage_table(linkable.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("original")), "copies")
-    links = _links(texts.where("doc_id is not null"), linkable, copies.select(F.col("original").alias("doc_id")),
-                   width, percent)
-    components = connected_components(links, "a", "b").withColumnRenamed("node", "original")
+    texts = texts.where("doc_id is not null")
+    found = stage_table(_candidates(linkable, copies.select(F.col("original").alias("doc_id")), percent), "candidates")
+    components = connected_components(_hub_links(texts, linkable, found, width, percent), "a", "b")
+    joined = connected_components(_missed_links(texts, found, components, width, percent), "a", "b")
+    # Texts alone in their component so far have no row in ``components``.
+    components = components.join(joined.toDF("component", "whole"), "component", "full") \
+        .select(F.coalesce("node", "component").alias("original"), F.coalesce("whole", "component").alias("component"))
     key = [F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col(c)).alias(c) for c in ("print_a", "print_b")]
     component = F.coalesce("component", "original", "doc_id")
     return sketched.select("doc_id", "size", *key).join(copies, ["print_a", "print_b"], "left") \

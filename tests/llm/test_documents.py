@@ -68,6 +68,17 @@ def test_near_duplicates(spark, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_of_one_template(spark):
+    """Many texts just below the limit from one another, with few links among them."""
+    rng = random.Random(5)
+    base = prose(rng, 150).split()
+    texts = [" ".join(f"edit{rng.random()}" if rng.random() < 0.022 else w for w in base) for _ in range(300)]
+    want = expected_components(texts, 5, 80)
+    assert len({c for _, c in want.values()}) > 20
+    got = near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (4, "A B C")],
                                  "doc_id long, text string")
