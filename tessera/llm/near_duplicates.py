@@ -147,10 +147,10 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 def _links_of_block(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links from the texts that seek a partner to one text of each other component."""
     def run(block: pa.Table) -> pa.Table:
-        seeks = block["seeks"].to_numpy()
+        seeks, asked = block["seeks"].to_numpy(), block["asked"].to_numpy()
         component = block["component"].to_numpy()
         sets = [np.asarray(x.values) for x in block["shingles"]]
-        sides = [np.flatnonzero(seeks), np.flatnonzero(~seeks)]
+        sides = [np.flatnonzero(seeks), np.flatnonzero(asked)]
         ends = np.zeros((0, 2), np.int64)
         if len(sides[0]) and len(sides[1]):
             common = _common(*([sets[i] for i in side] for side in sides))
@@ -168,26 +168,34 @@ def _missed_links(texts: DataFrame, found: DataFrame, components: DataFrame, wid
     """Pairs (a, b) of components that hold similar texts, none of them a hub.
 
     In a list, every text outside the largest component is compared with all others.
+    Lists of the same texts, such as those of one shared passage, are compared once.
     """
     lists = stage_table(found.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.explode("entries").alias("value"), F.coalesce("component", "doc_id").alias("component"),
         F.greatest("size", F.lit(LEAST_SHINGLES)).alias("load")), "lists")
-    apart = lists.groupBy("value", "component").agg(F.count(F.lit(1)).alias("texts"), F.sum("load").alias("load")) \
+    apart = lists.groupBy("value", "component").agg(F.count(F.lit(1)).alias("texts"), F.sum("load").alias("load"),
+                                                  F.bit_xor(F.xxhash64("doc_id")).alias("held")) \
         .groupBy("value").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
                               F.count(F.lit(1)).alias("components"), F.sum("texts").alias("texts"),
+                              F.bit_xor("held").alias("held"),
                               F.ceil(F.sum("load") / BLOCK_SHINGLES).cast("int").alias("blocks")) \
-        .where((F.col("components") > 1) & (F.col("texts") > HUBS + 1))
+        .where((F.col("components") > 1) & (F.col("texts") > HUBS + 1)) \
+        .groupBy("texts", "held").agg(F.min(F.struct("value", "largest", "blocks")).alias("list")).select("list.*")
     members = stage_table(lists.drop("load").join(apart.select("value", "largest", "blocks"), "value"), "members")
     sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _full_sets(width), "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"])
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    seeking = members.where("component <> largest").select(
-        "doc_id", "value", "component", F.lit(True).alias("seeks"), block.alias("row"), others.alias("column"))
-    asked = members.select(
-        "doc_id", "value", "component", F.lit(False).alias("seeks"), others.alias("row"), block.alias("column"))
-    return seeking.unionByName(asked).join(stage_table(sets, "member_sets"), "doc_id") \
-        .groupBy("value", "row", "column").applyInArrow(_links_of_block(percent), "a bigint, b bigint")
+    # A block (row, column) holds texts that seek a partner and texts that are asked.
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    seeking = F.when(F.col("component") != F.col("largest"),
+                     F.transform(every, lambda i: F.struct(own.alias("row"), i.alias("column"))))
+    asked = F.transform(every, lambda i: F.struct(i.alias("row"), own.alias("column")))
+    placed = members.withColumn("seeking", F.coalesce(seeking, F.slice(asked, 1, 0))).withColumn("asked", asked) \
+        .withColumn("place", F.explode(F.array_union("seeking", "asked"))) \
+        .select("doc_id", "value", "component", "place", F.array_contains("seeking", F.col("place")).alias("seeks"),
+                F.array_contains("asked", F.col("place")).alias("asked"))
+    return placed.join(stage_table(sets, "member_sets"), "doc_id") \
+        .groupBy("value", "place").applyInArrow(_links_of_block(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
