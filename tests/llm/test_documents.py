@@ -68,8 +68,9 @@ def test_near_duplicates(spark, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_near_duplicates_of_one_template(spark):
-    """Many texts just below the limit from one another, with few links among them."""
+def test_near_duplicates_of_one_template(spark, monkeypatch):
+    """Many texts just below the limit from one another; without hubs, the full comparison alone finds the links."""
+    monkeypatch.setattr("tessera.llm.near_duplicates.HUBS", 0)
     rng = random.Random(5)
     base = prose(rng, 150).split()
     texts = [" ".join(f"edit{rng.random()}" if rng.random() < 0.022 else w for w in base) for _ in range(300)]
