@@ -27,9 +27,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus' languages; those without a letter go."""
+    """Documents in one of the corpus' languages; those in any other, or without a letter, go."""
     model = language_id.train_languages(docs)
-    unknown = language_id.identify_languages(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
+    unknown = language_id.identify_languages(docs, model).where("not familiar")
     return docs.join(unknown.where("doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

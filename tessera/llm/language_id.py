@@ -4,6 +4,10 @@ Every language has a codeword of signs.  One linear classifier over character
 n-grams predicts each sign, and the language whose codeword costs least under the
 predictions is chosen, so a few wrong signs do no harm.  Where two codewords cost
 nearly the same, the text is flagged as ambiguous.
+
+The classifiers always favour some language.  Whether a text is in any of them is
+judged by how unlikely its n-grams are in each language, under a limit that nearly
+all labelled texts keep when they are left out of the counts.
 """
 
 from __future__ import annotations
@@ -25,12 +29,30 @@ TRAINING_TEXTS = 4000
 EPOCHS = 30
 #: Least probability of the chosen language over the runner-up.
 LEAST_MARGIN = 0.1
+#: Letters, and all bytes of other than ASCII characters, stay; the rest separates words.
+WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+#: Weight of an n-gram that a language has not shown, in texts.
+UNSEEN = 0.001
+#: Share of a language's own texts that its limit is set on, and what is allowed beyond it, in nats.
+OWN_SHARE, SLACK = 0.995, 0.2
+#: Short texts may exceed the limit by so many standard errors and by so many n-grams never seen,
+#: as a name or a word cut off brings them.
+ERRORS, STRANGE = 3, 3
 UNKNOWN = "und"
 
 
-def ngram_profile(text: str) -> np.ndarray:
-    """Hashed frequencies of the pairs and triples of bytes, without regard to case."""
-    raw = np.frombuffer(b" " + text.lower().encode("utf-8", "surrogatepass") + b" ", np.uint8).astype(np.uint32)
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def words(text: str) -> bytes:
+    """The words of ``text`` in lower case, with one space around each."""
+    return b" " + b" ".join(text.lower().encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()) + b" "
+
+
+def ngram_profile(written: bytes) -> np.ndarray:
+    """Square roots of the hashed frequencies of the pairs and triples of bytes."""
+    raw = np.frombuffer(written, np.uint8).astype(np.uint32)
     pairs = raw[:-1] * np.uint32(257) + raw[1:]
     triples = pairs[:-1] * np.uint32(263) + raw[2:] + np.uint32(1 << 20)
     counts = np.bincount(np.concatenate([pairs, triples]) * np.uint32(2654435761) >> np.uint32(20), minlength=BUCKETS)
@@ -55,6 +77,9 @@ class LanguageCodes:
     code: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    surprise: np.ndarray
+    spread: np.ndarray
+    limit: np.ndarray
 
     def probabilities(self, profiles: np.ndarray) -> np.ndarray:
         """Share of each language, from the logistic loss of its codeword."""
@@ -63,9 +88,33 @@ class LanguageCodes:
         share = np.exp(loss.min(axis=1, keepdims=True) - loss)
         return share / share.sum(axis=1, keepdims=True)
 
+    def familiar(self, profiles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether texts of ``sizes`` bytes are no more surprising than those of some language."""
+        allowed = self.limit + leeway(sizes[:, None], self.spread, self.surprise.max(axis=1))
+        return (profiles ** 2 @ self.surprise.T <= allowed).any(axis=1)
+
+
+def leeway(sizes: np.ndarray, spread: np.ndarray | float, most: np.ndarray | float) -> np.ndarray:
+    """Nats by which texts of ``sizes`` bytes, with two n-grams a byte, may exceed a language's limit."""
+    return ERRORS * spread / np.sqrt(sizes) + STRANGE * most / (2 * sizes)
+
+
+def surprises(profiles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Of one language: nats by n-gram, their standard deviation, and the limit for long texts.
+
+    Each text is judged by the counts of the others.  A language with few texts gets a
+    high limit, as they tell little of one another.
+    """
+    shares = profiles ** 2
+    total = shares.sum(axis=0)
+    nats = np.log(len(shares) + BUCKETS * UNSEEN) - np.log(total + UNSEEN)
+    spread = np.sqrt(max(0, total @ nats ** 2 / total.sum() - (total @ nats / total.sum()) ** 2))
+    own = [np.log(len(shares) - 1 + BUCKETS * UNSEEN) - x @ np.log(np.maximum(total - x, 0) + UNSEEN) / x.sum() for x in shares]
+    return nats, spread, np.quantile(own - leeway(sizes, spread, nats.max()), OWN_SHARE) + SLACK
+
 
-def fit(profiles: np.ndarray, names: list[str]) -> LanguageCodes:
-    """Logistic regression for each sign, by Adam in small batches."""
+def fit(profiles: np.ndarray, sizes: np.ndarray, names: list[str]) -> LanguageCodes:
+    """Logistic regression for each sign, by Adam in small batches, and the limits of each language."""
     languages = sorted(set(names))
     code = codewords(len(languages))
     wanted = code[[languages.index(n) for n in names]] if names else np.zeros((0, CODE_BITS))
@@ -79,45 +128,55 @@ def fit(profiles: np.ndarray, names: list[str]) -> LanguageCodes:
             m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
             weights -= (0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
             bias -= (0.1 * slope.sum(axis=0)).astype(np.float32)
-    return LanguageCodes(languages, code, weights, bias)
+    own = [np.array(names) == n for n in languages]
+    nats, spread, limit = zip(*(surprises(profiles[i], sizes[i]) for i in own)) if own else ([], [], [])
+    return LanguageCodes(languages, code, weights, bias, np.array(nats, np.float32), np.array(spread), np.array(limit))
 
 
 def train_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageCodes:
-    """Fit on about ``texts`` rows of (doc_id, text, lang) that have a text and a language."""
+    """Fit on about ``texts`` rows of (doc_id, text, lang) that have a letter and a language."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["lang"], pa.array([ngram_profile(x.as_py()).astype(np.float16).tobytes()
-                                                           for x in batch["text"]], pa.binary())], ["lang", "profile"])
+            batch = batch.filter(pa.array([has_letter(x.as_py()) for x in batch["text"]], pa.bool_()))
+            written = [words(x.as_py()) for x in batch["text"]]
+            yield pa.record_batch([batch["lang"], pa.array(map(len, written), pa.int64()), pa.array(
+                [ngram_profile(x).astype(np.float16).tobytes() for x in written], pa.binary())], ["lang", "size", "profile"])
 
     known = labelled.where("lang is not null and text is not null").select(
         "doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    rows = about(known, texts, "doc_id").select("lang", "text").mapInArrow(encode, "lang string, profile binary").collect()
+    rows = about(known, texts, "doc_id").select("lang", "text").mapInArrow(
+        encode, "lang string, size bigint, profile binary").collect()
     rows.sort()
     profiles = np.frombuffer(b"".join(r["profile"] for r in rows), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    return fit(profiles, [r["lang"] for r in rows])
+    return fit(profiles, np.array([r["size"] for r in rows]), [r["lang"] for r in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """(doc_id, lang_pred, score, ambiguous) for each whole text.
+    """(doc_id, lang_pred, score, ambiguous, familiar) for each whole text.
 
     A text that is null or has no letter is ``und``, with score 0, and so is every text
-    if no language was learnt.
+    if no language was learnt.  ``lang_pred`` is otherwise the likeliest of the learnt
+    languages; ``familiar`` tells whether the text is in one of them at all.
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [x.as_py() or "" for x in part["text"]]
-                known = [i for i, x in enumerate(texts) if model.languages and any(map(str.isalpha, x))]
+                known = [i for i, x in enumerate(texts) if model.languages and has_letter(x)]
                 names, score, unsure = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.ones(len(texts), bool)
+                familiar = np.zeros(len(texts), bool)
                 if known:
-                    share = model.probabilities(np.stack([ngram_profile(texts[i]) for i in known]))
+                    written = [words(texts[i]) for i in known]
+                    profiles = np.stack([ngram_profile(x) for x in written])
+                    share = model.probabilities(profiles)
+                    familiar[known] = model.familiar(profiles, np.array([len(x) for x in written]))
                     order = np.sort(share, axis=1)
                     names[known] = np.array(model.languages, object)[share.argmax(axis=1)]
                     score[known] = order[:, -1]
                     unsure[known] = order[:, -1] - (order[:, -2] if share.shape[1] > 1 else 0) < LEAST_MARGIN
-                yield pa.record_batch([part["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(unsure)],
-                                      ["doc_id", "lang_pred", "score", "ambiguous"])
+                yield pa.record_batch([part["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(unsure),
+                                       pa.array(familiar)], ["doc_id", "lang_pred", "score", "ambiguous", "familiar"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(identify, "doc_id bigint, lang_pred string, score double, ambiguous boolean")
+        .mapInArrow(identify, "doc_id bigint, lang_pred string, score double, ambiguous boolean, familiar boolean")

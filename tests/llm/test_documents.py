@@ -224,3 +224,17 @@ def test_language_id(spark):
     assert {i for i, r in odd.items() if r.lang_pred == "und"} == {0, 1, 2, len(ODD)}
     none = language_id.train_languages(rows.where("doc_id < 0"))
     assert {r.lang_pred for r in language_id.identify_languages(rows, none).collect()} == {"und"}
+
+
+def test_texts_in_no_learnt_language(spark):
+    """Invented texts: clean ones stay familiar however short, other languages and noise do not."""
+    rows, rng = labelled(spark), random.Random(8)
+    model = language_id.train_languages(rows.where("doc_id < 400"))
+    own = rows.where("doc_id >= 400 and quality = 1")
+    for size in (6, 20, 60, 100_000):
+        cut = own.withColumn("text", F.substring("text", 1, size))
+        assert language_id.identify_languages(cut, model).where("not familiar").count() == 0, size
+    others = ["Rząd ogłosił wczoraj nową ustawę, która dotyczy wszystkich obywateli kraju.",
+              "Правительство вчера объявило о новом законе для всех граждан страны.",
+              "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=200)), "12 + 3!", None]
+    assert language_id.identify_languages(documents(spark, others), model).where("familiar").count() == 0

@@ -103,3 +103,14 @@ def test_pipeline(spark, folder):
         seen = stage_table(after, "stage")
     packed = corpus_pipeline.STAGES[-1][1](spark, seen, root)
     assert packed.select("doc_id").distinct().count() == seen.select("doc_id").distinct().count()
+
+
+def test_pipeline_drops_other_languages(spark):
+    """The added text is Polish, which the documents do not hold."""
+    root = os.path.join(DATA, "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-5, "Rząd ogłosił wczoraj nową ustawę, która dotyczy wszystkich obywateli kraju.", None)],
+                                  docs.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.unionByName(added), root)
+    assert kept.where("doc_id = -5").isEmpty()
+    assert kept.count() >= 0.998 * docs.count()
