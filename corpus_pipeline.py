@@ -18,25 +18,47 @@ from tessera.session import stage_table
 from tessera.sources.tables import read_table
 
 
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written so that it stays the same; ids may repeat or be missing."""
+    return stage_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """(doc_id, text) of numbered rows, with their keys as ids."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered rows less those whose keys are the ``doc_id`` of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, finds good."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
     model = quality_classifier.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    bad = quality_classifier.score_quality(docs, model).where("score < 0.5 and doc_id is not null")
-    return docs.join(bad.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    return _without(rows, quality_classifier.score_quality(_by_row(rows), model).where("score < 0.5"))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus' languages; those in any other, or without a letter, go."""
     model = language_id.train_languages(docs)
-    unknown = language_id.identify_languages(docs, model).where("not familiar")
-    return docs.join(unknown.where("doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    return _without(rows, language_id.identify_languages(_by_row(rows), model).where("not familiar"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs, width=5, percent=80).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles: that with the smallest id."""
+    rows = _numbered(docs)
+    groups = stage_table(near_duplicates.near_duplicates(_by_row(rows), width=5, percent=80)
+                         .select("doc_id", "component_id"), "groups")
+    first = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("id")), "doc_id") \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("doc_id"))
+    return _without(rows, groups.join(first, "doc_id", "left_anti"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,3 +114,17 @@ def test_pipeline_drops_other_languages(spark):
     kept = corpus_pipeline.drop_unknown_language(spark, docs.unionByName(added), root)
     assert kept.where("doc_id = -5").isEmpty()
     assert kept.count() >= 0.998 * docs.count()
+
+
+def test_pipeline_filters_rows_not_ids(spark):
+    """Rows with repeated and missing ids, around documents of the corpus; the added texts are made up."""
+    root = os.path.join(DATA, "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang").where("lang is not null")
+    good = docs.where("length(text) between 500 and 2000").orderBy("doc_id").first()
+    foreign = "Rząd ogłosił wczoraj nową ustawę, która dotyczy wszystkich obywateli kraju."
+    added = spark.createDataFrame([(-7, foreign, None), (-7, good.text, good.lang), (None, foreign, None)], docs.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.unionByName(added), root)
+    assert [r.text for r in kept.where("doc_id = -7 or doc_id is null").collect()] == [good.text]
+    copies = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (3, "A B C"), (3, "d e f"), (None, "g h"), (None, "g h"), (4, ""), (4, "")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(copies, "doc_id long, text string"), root)
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "g h"), (3, "A B C"), (3, "d e f"), (4, ""), (4, "")]
