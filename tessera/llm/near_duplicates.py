@@ -28,8 +28,6 @@ from tessera.operators.graph import connected_components
 from tessera.session import stage_table
 
 SKETCH_SIZE = 64
-#: Lists that a text enters: those of its rarest shared values.
-LIST_ENTRIES = 24
 #: Texts of a list that all others are compared with.
 HUBS = 4
 #: Estimates from a sketch may fall short of the true percentage by this much
@@ -84,7 +82,9 @@ def _candidates(sketched: DataFrame, originals: DataFrame, percent: int) -> Data
     """(doc_id, size, weight, entries) of the texts that may have a partner.
 
     ``weight`` is high for texts that hold widely shared values; ``entries`` are
-    the values whose lists the text enters.
+    the values whose lists the text enters.  Similar texts have at least ``least``
+    values in common, so the rarest of them is in both texts' lists even if all but
+    ``least - 1`` of a text's shared values are rarer than the common ones.
     """
     values = sketched.select("doc_id", "size", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"),
                              F.shiftright("print_a", 32).cast("int").alias("print"))
@@ -95,9 +95,9 @@ def _candidates(sketched: DataFrame, originals: DataFrame, percent: int) -> Data
         .groupBy("doc_id", "size", "kept") \
         .agg((F.sum(F.log2("texts")) / F.first("kept")).alias("weight"),
              F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("held"))
-    return held.where(100 * F.size("held") >= (percent - MARGIN) * F.col("kept")) \
-        .join(originals, "doc_id", "left_semi") \
-        .select("doc_id", "size", "weight", F.slice("held", 1, LIST_ENTRIES)["value"].alias("entries"))
+    least = F.greatest(F.lit(1), F.ceil((percent - MARGIN) * F.col("kept") / 100)).cast("int")
+    return held.where(F.size("held") >= least).join(originals, "doc_id", "left_semi") \
+        .select("doc_id", "size", "weight", F.slice("held", F.lit(1), F.size("held") - least + 1)["value"].alias("entries"))
 
 
 def _hub_links(texts: DataFrame, sketched: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:

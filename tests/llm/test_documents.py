@@ -80,6 +80,18 @@ def test_near_duplicates_of_one_template(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_near_duplicates_with_rarer_passages(spark):
+    """Extended copies of widespread texts, whose added passages are rarer than what they share with the originals."""
+    rng, texts = random.Random(9), []
+    for _ in range(10):
+        base, passage = prose(rng, 300, 10 ** 6), prose(rng, 170, 10 ** 6)
+        texts += [base, f"{base} {passage}", f"{passage} {prose(rng, 400, 10 ** 6)}", *(f"{prose(rng, 900, 10 ** 6)} {base}" for _ in range(3))]
+    want = expected_components(texts, 5, 60)
+    assert len({c for _, c in want.values()}) == 50
+    got = near_duplicates(documents(spark, texts), percent=60).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (4, "A B C")],
                                  "doc_id long, text string")
