@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.samples import about
+from tessera.llm.samples import about_each
 
 BUCKETS = 4096
 CODE_BITS = 15
 #: Texts that the classifiers are fitted on, at most (about).
 TRAINING_TEXTS = 4000
+#: Texts of each language that are learnt in any case (about; all, if there are fewer).
+LEAST_TEXTS = 100
 EPOCHS = 30
 #: Least probability of the chosen language over the runner-up.
 LEAST_MARGIN = 0.1
@@ -134,7 +136,10 @@ def fit(profiles: np.ndarray, sizes: np.ndarray, names: list[str]) -> LanguageCo
 
 
 def train_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageCodes:
-    """Fit on about ``texts`` rows of (doc_id, text, lang) that have a letter and a language."""
+    """Fit on about ``texts`` rows of (doc_id, text, lang) that have a letter and a language.
+
+    Rare languages are learnt from more than their share, so that none is missed.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array([has_letter(x.as_py()) for x in batch["text"]], pa.bool_()))
@@ -144,7 +149,7 @@ def train_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Languag
 
     known = labelled.where("lang is not null and text is not null").select(
         "doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    rows = about(known, texts, "doc_id").select("lang", "text").mapInArrow(
+    rows = about_each(known, texts, "doc_id", "lang", LEAST_TEXTS).select("lang", "text").mapInArrow(
         encode, "lang string, size bigint, profile binary").collect()
     rows.sort()
     profiles = np.frombuffer(b"".join(r["profile"] for r in rows), np.float16).reshape(-1, BUCKETS).astype(np.float32)

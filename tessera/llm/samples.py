@@ -16,3 +16,14 @@ def about(df: DataFrame, rows: int, key: str) -> DataFrame:
     """
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(GRAIN)) < round(GRAIN * share))
+
+
+def about_each(df: DataFrame, rows: int, key: str, group: str, least: int) -> DataFrame:
+    """As ``about``, but with about ``least`` rows of every ``group`` (all, if fewer), however rare it is."""
+    sizes = {r[group]: r["count"] for r in df.groupBy(group).count().collect()}
+    if not sizes:
+        return df
+    part = rows / sum(sizes.values())
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items()
+                            for x in (name, round(GRAIN * min(1.0, max(part, least / n))))))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(GRAIN)) < shares[F.col(group)])

@@ -250,3 +250,12 @@ def test_texts_in_no_learnt_language(spark):
               "Правительство вчера объявило о новом законе для всех граждан страны.",
               "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=200)), "12 + 3!", None]
     assert language_id.identify_languages(documents(spark, others), model).where("familiar").count() == 0
+
+
+def test_rare_languages_are_learnt(spark):
+    """A language of five invented texts among 2,000, learnt from a sample of about 50."""
+    rare = spark.createDataFrame([(5000 + i, "qix vox zaq wyx " * 20, "cc", 1) for i in range(5)], "doc_id long, text string, lang string, quality int")
+    rows = labelled(spark, 2000).unionByName(rare)
+    model = language_id.train_languages(rows, 50)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert {r.lang_pred for r in language_id.identify_languages(rare, model).collect()} == {"cc"}
