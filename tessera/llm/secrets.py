@@ -1,7 +1,7 @@
 """Secrets in texts, found by pattern and by how random a string looks.
 
 Three patterns find assigned values, access keys and long hexadecimal strings.
-Any other long token is judged by two character Markov models, one of random
+Any other long token, or what they leave of it, is judged by two character Markov models, one of random
 strings and one of the ordinary words of the corpus: where the first explains the
 token much better, it is reported as well.  All of it is built-in functions.
 """
@@ -23,7 +23,8 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+LEAST_LENGTH = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: The models learn from the words of about this many documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 5000
@@ -94,6 +95,19 @@ def _log_ratio(token: Column, model: list[float]) -> Column:
         lambda i: F.get(F.lit(model), F.get(p, i - 1) * len(ALPHABET) + F.get(p, i))))[0], F.lit(0.0), lambda a, b: a + b)
 
 
+def _rest(token: Column, spans: Column) -> Column:
+    """The stretches of ``token`` that no one of the ordered ``spans`` covers."""
+    def stretch(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), token["kind"].alias("kind"), end.alias("end")))
+
+    first = F.struct(token["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+    return F.aggregate(
+        F.filter(spans, lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"])), first,
+        lambda done, b: F.struct(F.greatest(done["at"], b["end"]).alias("at"), F.when(
+            b["start"] > done["at"], F.concat(done["out"], stretch(done["at"], b["start"]))).otherwise(done["out"]).alias("out")),
+        lambda done: F.when(done["at"] < token["end"], F.concat(done["out"], stretch(done["at"], token["end"]))).otherwise(done["out"]))
+
+
 def secret_spans(docs: DataFrame, model: list[float] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: spans (start, kind, end) ordered by start and kind.
 
@@ -105,9 +119,9 @@ def secret_spans(docs: DataFrame, model: list[float] | None = None) -> DataFrame
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     base = F.concat(*(_matches(text, pattern, kind, group, least)
                       for kind, (_, pattern, group, least) in enumerate(PATTERNS)))
-    found = docs.withColumn("__base", base).withColumn("__tokens", _matches(text, TOKEN, len(PATTERNS)))
-    random = F.filter("__tokens", lambda t: ~F.exists(
-        "__base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+    found = docs.withColumn("__base", F.sort_array(base)).withColumn("__tokens", _matches(text, TOKEN, len(PATTERNS)))
+    rest = F.flatten(F.transform("__tokens", lambda t: _rest(t, F.col("__base"))))
+    random = F.filter(rest, lambda t: (t["end"] - t["start"] >= LEAST_LENGTH)
         & (_log_ratio(F.substring(text, t["start"] + 1, t["end"] - t["start"]), model)
            >= LEAST_RATIO * (t["end"] - t["start"] - 1)))
     return found.withColumn("secrets", F.sort_array(F.concat("__base", F.when(

@@ -138,6 +138,19 @@ def test_secrets(spark):
     assert got[n + 5].names == "random:4:36"
 
 
+def test_random_strings_beside_other_secrets(spark):
+    """The credentials are made up for this test."""
+    key = "wJalrXUtnFEMIaK7MDENGbPxRfiCYzq8"
+    texts = ["0f" * 16 + "/" + key, "AKIA" + "ABCDEFGH12345678" + "/" + key, key + "/" + "0f" * 16 + "/" + key, "0f" * 16 + "/short"]
+    model = secrets.random_string_model(documents(spark, ["the internationalization of everything and there"] * 50))
+    found = secrets.secret_spans(documents(spark, texts), model)
+    got = {r.doc_id: r for r in found.select("doc_id", secrets.span_names(F.col("secrets")).alias("names"), secrets.redacted(
+        F.col("text"), F.col("secrets")).alias("clean")).collect()}
+    assert [got[i].names for i in range(4)] == ["hex:0:32,random:32:65", "access:0:20,random:20:53",
+                                                "random:0:33,hex:33:65,random:65:98", "hex:0:32"]
+    assert not any(key in r.clean for r in got.values())
+
+
 def test_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(2)
