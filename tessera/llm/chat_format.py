@@ -68,7 +68,9 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     Beside what ``chosen_paths`` needs, ``messages`` has ``role`` and ``text``; null counts
     as empty.  ``loss_spans`` are the places (start, end), in code points, of what the
     assistant says.  Control strings inside texts are escaped; ``unescaped`` reverses it.
+    Messages whose ``tree`` is null form one tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # never null, so joins find it
     said = messages.select("tree", "id", F.coalesce("role", F.lit("")).alias("role"),
                            escaped(F.coalesce("text", F.lit(""))).alias("text"))
     head = F.concat(F.lit(START), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n"))
@@ -83,7 +85,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     return placed.groupBy("tree", "leaf").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(
             "depth", F.concat("head", "text", F.lit(END)).alias("turn")))), lambda t: t["turn"]), "").alias("formatted"),
-        F.sort_array(F.collect_list(span)).alias("loss_spans"))
+        F.sort_array(F.collect_list(span)).alias("loss_spans")).withColumn("tree", F.col("tree")["tree"])
 
 
 def read_turns(formatted: Column) -> Column:

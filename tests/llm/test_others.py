@@ -91,6 +91,14 @@ def test_long_conversation(spark):
     assert queries.formatted_conversations(turns.where("conv_id = 3")).count() == 0
 
 
+def test_conversation_without_id(spark):
+    """The turns are made up."""
+    turns = spark.createDataFrame([(None, 0, "user", "q"), (None, 1, "assistant", "abc"), (0, 0, "user", "r")],
+                                  "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in queries.formatted_conversations(turns).collect()}
+    assert got == {None: (2, 3), 0: (1, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, folder):
     root = os.path.join(DATA, folder)
