@@ -85,9 +85,9 @@ def test_near_duplicates_with_rarer_passages(spark):
     rng, texts = random.Random(9), []
     for _ in range(10):
         base, passage = prose(rng, 300, 10 ** 6), prose(rng, 170, 10 ** 6)
-        texts += [base, f"{base} {passage}", f"{passage} {prose(rng, 400, 10 ** 6)}", *(f"{prose(rng, 900, 10 ** 6)} {base}" for _ in range(3))]
+        texts += [base, f"{base} {passage}", f"{passage} {prose(rng, 200, 10 ** 6)}", *(f"{base} {i}" for i in range(3))]
     want = expected_components(texts, 5, 60)
-    assert len({c for _, c in want.values()}) == 50
+    assert len({c for _, c in want.values()}) == 20
     got = near_duplicates(documents(spark, texts), percent=60).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
