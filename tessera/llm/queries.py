@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     chat_format,
+    conversation_repair,
+    exact_duplicates,
     exact_search,
+    hard_negatives,
     language_id,
     near_duplicates,
     packing,
@@ -106,3 +109,28 @@ def pieces_of_documents(spark: SparkSession, root: str, model: str | None = None
     """SentencePiece tokens of every document, and whether they decode to its text."""
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return piece_transducer.encode_pieces(read_table(spark, root, "documents"), path, keep_ids=False)
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat another one but for white space, and which one of each group stays."""
+    return exact_duplicates.exact_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each ``conv_id`` of ``conversations``.
+
+    A conversation without turns has no faults and needs no edits.
+    """
+    plans, repaired = conversation_repair.repair_conversations(turns)
+    digests = conversation_repair.conversation_digests(repaired)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    own, plan, digest = conversations.alias("c"), plans.alias("p"), digests.alias("d")
+    return own.join(plan, F.col("c.conv_id").eqNullSafe(F.col("p.conv_id")), "left") \
+        .join(digest, F.col("c.conv_id").eqNullSafe(F.col("d.conv_id")), "left").select(
+            "c.conv_id", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts),
+            F.coalesce("edits", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def negatives_of_every(vectors: DataFrame, every: int = 100) -> DataFrame:
+    """Hard negatives for the positives of each vector whose id ``every`` divides."""
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % every == 0))
