@@ -18,56 +18,45 @@ from tessera.session import stage_table
 from tessera.sources.tables import read_table
 
 
-ROW = "__row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, written so that it stays the same; ids may repeat or be missing."""
-    return stage_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    """(doc_id, text) of numbered rows, with their keys as ids."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
-
-
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered rows less those whose keys are the ``doc_id`` of ``dropped``."""
-    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+def _new_column(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, finds good."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
     model = quality_classifier.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    rows = _numbered(docs)
-    return _without(rows, quality_classifier.score_quality(_by_row(rows), model).where("score < 0.5"))
+    return docs.where(quality_classifier.quality_score(F.col("text"), model) >= 0.5)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus' languages; those in any other, or without a letter, go."""
     model = language_id.train_languages(docs)
-    rows = _numbered(docs)
-    return _without(rows, language_id.identify_languages(_by_row(rows), model).where("not familiar"))
+    return docs.where(language_id.language(F.col("text"), model)["familiar"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles: that with the smallest id."""
-    rows = _numbered(docs)
-    groups = stage_table(near_duplicates.near_duplicates(_by_row(rows), width=5, percent=80)
+    row = _new_column(docs, "row")
+    # Ids may repeat or be missing, so each row gets a key, written so that it stays the same.
+    rows = stage_table(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = stage_table(near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width=5, percent=80)
                          .select("doc_id", "component_id"), "groups")
-    first = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("id")), "doc_id") \
+    first = groups.join(rows.select(F.col(row).alias("doc_id"), F.col("doc_id").alias("id")), "doc_id") \
         .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("doc_id"))
-    return _without(rows, groups.join(first, "doc_id", "left_anti"))
+    copies = groups.join(first, "doc_id", "left_anti").select(F.col("doc_id").alias(row))
+    return rows.join(copies, row, "left_anti").drop(row)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    found = secrets.secret_spans(docs)
-    clean = secrets.redacted(F.col("text"), F.col("secrets"))
-    kept = found.withColumn("text", clean)
+    spans = _new_column(docs, "spans")
+    kept = secrets.secret_spans(docs, name=spans).withColumn("text", secrets.redacted(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
                                .cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)
 

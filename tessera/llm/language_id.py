@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.samples import about_each
 
 BUCKETS = 4096
-CODE_BITS = 15
+#: Signs by which any two codewords differ at least, so that two wrong ones still do no harm, and their least length.
+APART, LEAST_BITS = 5, 15
 #: Texts that the classifiers are fitted on, at most (about).
 TRAINING_TEXTS = 4000
 #: Texts of each language that are learnt in any case (about; all, if there are fewer).
@@ -62,15 +63,23 @@ def ngram_profile(written: bytes) -> np.ndarray:
     return profile / np.linalg.norm(profile)
 
 
-def codewords(languages: int, bits: int = CODE_BITS, seed: int = 11) -> np.ndarray:
-    """A row of signs for each language, as far apart as the best of many draws."""
-    rng, best, apart = np.random.default_rng(seed), None, -1
-    for _ in range(200):
-        code = rng.choice([-1, 1], (languages, bits))
-        distance = (bits - code @ code.T) // 2 + bits * np.eye(languages, dtype=int)
-        if distance.min(initial=bits) > apart:
-            best, apart = code, distance.min(initial=bits)
-    return best
+def codewords(languages: int, seed: int = 11) -> np.ndarray:
+    """A row of signs for each language; any two differ in at least ``APART`` signs.
+
+    Of many random codes, that whose rows are furthest apart is taken.  Codes grow longer
+    with the number of languages until one is good enough.
+    """
+    rng, bits = np.random.default_rng(seed), LEAST_BITS
+    while True:
+        best, apart = None, -1
+        for _ in range(200):
+            code = rng.choice([-1, 1], (languages, bits))
+            distance = ((bits - code @ code.T) // 2 + bits * np.eye(languages, dtype=int)).min(initial=bits)
+            if distance > apart:
+                best, apart = code, distance
+        if apart >= APART:
+            return best
+        bits += 2
 
 
 @dataclass
@@ -119,8 +128,9 @@ def fit(profiles: np.ndarray, sizes: np.ndarray, names: list[str]) -> LanguageCo
     """Logistic regression for each sign, by Adam in small batches, and the limits of each language."""
     languages = sorted(set(names))
     code = codewords(len(languages))
-    wanted = code[[languages.index(n) for n in names]] if names else np.zeros((0, CODE_BITS))
-    weights, bias = np.zeros((BUCKETS, CODE_BITS), np.float32), np.zeros(CODE_BITS, np.float32)
+    bits = code.shape[1]
+    wanted = code[[languages.index(n) for n in names]] if names else np.zeros((0, bits))
+    weights, bias = np.zeros((BUCKETS, bits), np.float32), np.zeros(bits, np.float32)
     m, v, step, rng = np.zeros_like(weights), np.zeros_like(weights), 0, np.random.default_rng(5)
     for _ in range(EPOCHS if names else 0):
         for own in np.array_split(rng.permutation(len(names)), max(1, len(names) // 64)):
@@ -156,32 +166,35 @@ def train_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Languag
     return fit(profiles, np.array([r["size"] for r in rows]), [r["lang"] for r in rows])
 
 
-def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """(doc_id, lang_pred, score, ambiguous, familiar) for each whole text.
+def language(text: Column, model: LanguageCodes) -> Column:
+    """(lang_pred, score, ambiguous, familiar) of each whole text.
 
     A text that is null or has no letter is ``und``, with score 0, and so is every text
     if no language was learnt.  ``lang_pred`` is otherwise the likeliest of the learnt
     languages; ``familiar`` tells whether the text is in one of them at all.
     """
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [x.as_py() or "" for x in part["text"]]
-                known = [i for i, x in enumerate(texts) if model.languages and has_letter(x)]
-                names, score, unsure = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.ones(len(texts), bool)
-                familiar = np.zeros(len(texts), bool)
-                if known:
-                    written = [words(texts[i]) for i in known]
-                    profiles = np.stack([ngram_profile(x) for x in written])
-                    share = model.probabilities(profiles)
-                    familiar[known] = model.familiar(profiles, np.array([len(x) for x in written]))
-                    order = np.sort(share, axis=1)
-                    names[known] = np.array(model.languages, object)[share.argmax(axis=1)]
-                    score[known] = order[:, -1]
-                    unsure[known] = order[:, -1] - (order[:, -2] if share.shape[1] > 1 else 0) < LEAST_MARGIN
-                yield pa.record_batch([part["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(unsure),
-                                       pa.array(familiar)], ["doc_id", "lang_pred", "score", "ambiguous", "familiar"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(identify, "doc_id bigint, lang_pred string, score double, ambiguous boolean, familiar boolean")
+    def identify(column: pa.Array) -> pa.Array:
+        names, score = np.full(len(column), UNKNOWN, object), np.zeros(len(column))
+        unsure, familiar = np.ones(len(column), bool), np.zeros(len(column), bool)
+        for start in range(0, len(column), 500):
+            texts = [x.as_py() or "" for x in column.slice(start, 500)]
+            known = [i for i, x in enumerate(texts) if model.languages and has_letter(x)]
+            if known:
+                written = [words(texts[i]) for i in known]
+                profiles, own = np.stack([ngram_profile(x) for x in written]), np.array(known) + start
+                share = model.probabilities(profiles)
+                order = np.sort(share, axis=1)
+                familiar[own] = model.familiar(profiles, np.array([len(x) for x in written]))
+                names[own] = np.array(model.languages, object)[share.argmax(axis=1)]
+                score[own] = order[:, -1]
+                unsure[own] = order[:, -1] - (order[:, -2] if share.shape[1] > 1 else 0) < LEAST_MARGIN
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(unsure), pa.array(familiar)],
+                                          ["lang_pred", "score", "ambiguous", "familiar"])
+
+    return F.arrow_udf(identify, "lang_pred string, score double, ambiguous boolean, familiar boolean")(text.cast("string"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
+    """(doc_id, lang_pred, score, ambiguous, familiar) of each text, see ``language``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), language(F.col("text"), model).alias("found")) \
+        .select("doc_id", "found.*")

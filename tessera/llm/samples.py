@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAIN = 1_000_000
+
+def _bound(share: float) -> int:
+    """The value that a 64-bit hash stays at or below with probability ``share``."""
+    return max(-2 ** 63, min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63))
 
 
 def about(df: DataFrame, rows: int, key: str) -> DataFrame:
@@ -15,7 +18,7 @@ def about(df: DataFrame, rows: int, key: str) -> DataFrame:
     executor.
     """
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(GRAIN)) < round(GRAIN * share))
+    return df.where(F.xxhash64(F.lit("sample"), key) <= _bound(share))
 
 
 def about_each(df: DataFrame, rows: int, key: str, group: str, least: int) -> DataFrame:
@@ -25,5 +28,5 @@ def about_each(df: DataFrame, rows: int, key: str, group: str, least: int) -> Da
         return df
     part = rows / sum(sizes.values())
     shares = F.create_map(*(F.lit(x) for name, n in sizes.items()
-                            for x in (name, round(GRAIN * min(1.0, max(part, least / n))))))
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(GRAIN)) < shares[F.col(group)])
+                            for x in (name, _bound(min(1.0, max(part, least / n))))))
+    return df.where(F.xxhash64(F.lit("sample"), key) <= shares[F.col(group)])

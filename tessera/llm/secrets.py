@@ -108,8 +108,8 @@ def _rest(token: Column, spans: Column) -> Column:
         lambda done: F.when(done["at"] < token["end"], F.concat(done["out"], stretch(done["at"], token["end"]))).otherwise(done["out"]))
 
 
-def secret_spans(docs: DataFrame, model: list[float] | None = None) -> DataFrame:
-    """``docs`` with ``secrets``: spans (start, kind, end) ordered by start and kind.
+def secret_spans(docs: DataFrame, model: list[float] | None = None, name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name`` (any such column is replaced): spans (start, kind, end) ordered by start and kind.
 
     Places are code points, the end exclusive; ``kind`` counts from 0 in the order
     of ``PATTERNS``, then random strings.  Random strings never overlap the others.
@@ -124,7 +124,7 @@ def secret_spans(docs: DataFrame, model: list[float] | None = None) -> DataFrame
     random = F.filter(rest, lambda t: (t["end"] - t["start"] >= LEAST_LENGTH)
         & (_log_ratio(F.substring(text, t["start"] + 1, t["end"] - t["start"]), model)
            >= LEAST_RATIO * (t["end"] - t["start"] - 1)))
-    return found.withColumn("secrets", F.sort_array(F.concat("__base", F.when(
+    return found.withColumn(name, F.sort_array(F.concat("__base", F.when(
         F.size("__tokens") > 0, random).otherwise(F.col("__tokens"))))).drop("__base", "__tokens")
 
 

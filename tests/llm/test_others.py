@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import chat_format, exact_search, queries, url_filter
+from tessera.llm import chat_format, exact_search, language_id, queries, samples, url_filter
 from tessera.session import stage_table
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -136,3 +136,31 @@ def test_pipeline_filters_rows_not_ids(spark):
     copies = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (3, "A B C"), (3, "d e f"), (None, "g h"), (None, "g h"), (4, ""), (4, "")]
     left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(copies, "doc_id long, text string"), root)
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "g h"), (3, "A B C"), (3, "d e f"), (4, ""), (4, "")]
+
+
+def test_pipeline_keeps_columns_it_uses_itself(spark):
+    """The credential is made up."""
+    docs = spark.createDataFrame([(1, "password=abcdefgh1", "r", "s", "t"), (2, None, "r", "s", "t")],
+                                 "doc_id long, text string, row string, spans string, secrets string")
+    root = os.path.join(DATA, "sf0.001")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.blank_secrets):
+        got = stage(spark, docs, root)
+        assert got.columns == docs.columns
+        assert {tuple(r)[2:] for r in got.collect()} == {("r", "s", "t")} and got.count() == 2
+    assert {r.text for r in corpus_pipeline.blank_secrets(spark, docs, root).collect()} == {"[SECRET]", None}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("doc_id = 9").withColumn("lang", F.lit("en")), root).count() == 0
+
+
+def test_samples_of_very_large_tables():
+    """A share of one in 10^11 keeps its meaning."""
+    assert samples._bound(1e-11) + 2 ** 63 == int(1e-11 * 2 ** 64) > 10 ** 8
+    assert samples._bound(1.0) == 2 ** 63 - 1
+
+
+def test_codewords_of_many_languages():
+    """Any two languages stay so far apart that two wrong signs do no harm."""
+    for languages in (1, 4, 100, 176):
+        code = language_id.codewords(languages)
+        apart = (code.shape[1] - code @ code.T) // 2
+        assert (apart[~np.eye(languages, dtype=bool)] >= 5).all()
