@@ -12,7 +12,7 @@ import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tessera.session import stage_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 class WordTokens:
@@ -68,7 +68,7 @@ class WordTokens:
         known.update((x, array("I", c.ids).tobytes()) for x, c in zip(rest, coded, strict=True))
         known.update((word, known[head] + known[tail]) for word, head, tail in joined)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
             raw = text.encode() if text else b""
             words = (raw if b"<|" in raw else raw.lower()).split()  # the names of special tokens keep their case
@@ -93,7 +93,7 @@ def tokenized(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end:
         coder, last = WordTokens(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
             rows, ids = [], []
-            for doc, coded in zip(batch["doc_id"].to_pylist(), coder.encode(batch["text"].to_pylist()), strict=True):
+            for doc, coded in zip(batch["doc_id"].to_pylist(), coder.encode(x.as_py() for x in batch["text"]), strict=True):
                 coded += last
                 for piece, at in enumerate(range(0, len(coded), 4 * most)):
                     part = coded[at:at + 4 * most]
