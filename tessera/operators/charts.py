@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import strict_json
+from tessera.operators.logs import distinct_calls, variant_number, variant_text
 from tessera.operators.relational import prefix_sum
 
 NOMINAL_ORDER = ("xOffset", "color", "x", "y")
@@ -35,6 +37,47 @@ def chart_series(df: DataFrame, channels: Mapping[str, Column | str], measure: C
                                  F.count(F.lit(1)).alias("rows"))
 
 
+def logged_series(log: DataFrame, response: str = "response_payload") -> DataFrame:
+    """(id, mark, category, color, value, records): the series that each logged chart draws.
+
+    A chart's own specification names the fields: the measure is the angle of an arc, or else
+    the first of y and x that is quantitative; the other axis gives the category.  Without a
+    colour, the first of x and y that is nominal gives it.  Values of any type become text, but
+    only numbers are summed.  Charts without records or without a measure draw nothing.
+    """
+    calls = distinct_calls(log.where(F.upper("api_type") == "GENERATE_VEGA_CHART"), ["api_type", response]) \
+        .select("id", F.try_variant_get(strict_json(response), "$.vegaSpec", "map<string,variant>").alias("spec"))
+    mark = F.coalesce(variant_text(F.col("mark"), "$.type"),
+                      F.when(F.schema_of_variant("mark") == "STRING", F.try_variant_get("mark", "$", "string")))
+    calls = calls.where("spec is not null").select(
+        "id", F.try_element_at("spec", F.lit("mark")).alias("mark"),
+        F.try_variant_get(F.try_element_at("spec", F.lit("encoding")), "$", "map<string,variant>").alias("encoding"),
+        F.try_variant_get(F.try_element_at("spec", F.lit("data")), "$.values", "array<variant>").alias("values")) \
+        .withColumn("mark", mark)
+
+    def channel(name: str, part: str) -> Column:
+        return F.try_variant_get(F.try_element_at("encoding", F.lit(name)), f"$.{part}", "string")
+
+    def first_of(axes: str, kind: str) -> Column:
+        return F.coalesce(*(F.when(channel(axis, "type") == kind, F.lit(axis)) for axis in axes))
+
+    arc, axis = F.coalesce(F.col("mark") == "arc", F.lit(False)), first_of("yx", "quantitative")
+    nominal = first_of("xy", "nominal")
+    fields = calls.select(
+        "id", "mark", "values",
+        F.when(arc, channel("theta", "field")).when(axis == "y", channel("y", "field")).otherwise(
+            F.when(axis == "x", channel("x", "field"))).alias("measure"),
+        F.when(~arc & (axis == "y"), channel("x", "field")).when(~arc & (axis == "x"), channel("y", "field")).alias("category"),
+        F.coalesce(channel("color", "field"), F.when(nominal == "x", channel("x", "field")).when(
+            nominal == "y", channel("y", "field"))).alias("color")).where("measure is not null")
+    records = fields.withColumn("record", F.explode("values")).withColumn(
+        "record", F.try_variant_get("record", "$", "map<string,variant>")).where("record is not null")
+    return records.select(
+        "id", "mark", *(variant_text(F.try_element_at("record", c), "$").alias(c) for c in ("category", "color")),
+        variant_number(F.try_element_at("record", "measure"), "$").alias("value")) \
+        .groupBy("id", "mark", "category", "color").agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("records"))
+
+
 def fold(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
          as_: tuple[str, str] = ("metric", "value")) -> DataFrame:
     """Wide measure columns to (metric, value) rows."""

@@ -105,3 +105,29 @@ def orders_within_token_budget(spark: SparkSession, root: str, budget: int = 200
     """Orders by key, cut fifty rows at a time from the end until they fit the budget."""
     orders = read_table(spark, root, "orders")
     return charts.fit_budget(orders, "o_orderkey", budget)
+
+
+def logged_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """The series that every logged chart draws, by its own specification."""
+    return charts.logged_series(read_table(spark, root, "api_history"))
+
+
+LOGGED_CHART_DATA_SQL = """
+WITH c AS (SELECT DISTINCT id, json_extract(response_payload, '$.vegaSpec') AS spec FROM api_history
+           WHERE upper(api_type) = 'GENERATE_VEGA_CHART' AND json_valid(response_payload)),
+s AS (SELECT id, spec, coalesce(json_extract_string(spec, '$.mark.type'),
+        CASE WHEN json_type(spec, '$.mark') = 'VARCHAR' THEN json_extract_string(spec, '$.mark') END) AS mark,
+        json_extract(spec, '$.encoding') AS e FROM c WHERE json_type(spec) = 'OBJECT'),
+f AS (SELECT id, spec, mark, CASE WHEN mark = 'arc' THEN 'theta' WHEN json_extract_string(e, '$.y.type') = 'quantitative' THEN 'y'
+        WHEN json_extract_string(e, '$.x.type') = 'quantitative' THEN 'x' END AS m,
+        CASE WHEN json_exists(e, '$.color.field') THEN 'color' WHEN json_extract_string(e, '$.x.type') = 'nominal' THEN 'x'
+             WHEN json_extract_string(e, '$.y.type') = 'nominal' THEN 'y' END AS k, e FROM s),
+g AS (SELECT id, spec, mark, json_extract_string(e, '$.' || m || '.field') AS measure, json_extract_string(e, '$.' || k || '.field') AS color,
+        json_extract_string(e, CASE m WHEN 'y' THEN '$.x.field' WHEN 'x' THEN '$.y.field' END) AS category FROM f),
+r AS (SELECT id, mark, measure, color, category, unnest(CAST(json_extract(spec, '$.data.values') AS JSON[])) AS rec
+      FROM g WHERE measure IS NOT NULL AND json_type(spec, '$.data.values') = 'ARRAY'),
+v AS (SELECT id, mark, json_extract_string(rec, '$."' || category || '"') AS category, json_extract_string(rec, '$."' || color || '"') AS color,
+        CASE WHEN json_type(rec, '$."' || measure || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+             THEN CAST(json_extract_string(rec, '$."' || measure || '"') AS DOUBLE) END AS value FROM r WHERE json_type(rec) = 'OBJECT')
+SELECT id, mark, category, color, sum(value) AS value, count(*) AS records FROM v GROUP BY 1, 2, 3, 4
+"""
