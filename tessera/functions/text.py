@@ -70,3 +70,19 @@ def strip_utc_suffix(c: Column) -> Column:
 
 def collapse_spaces(c: Column) -> Column:
     return F.regexp_replace(c, r"[\r\n]+", " ")
+
+
+def split_outside_brackets(c: Column) -> Column:
+    """Parts of a text between commas, except commas within round or angle brackets."""
+    def opened(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, "[^(<]", "")) - F.length(F.regexp_replace(text, "[^)>]", ""))
+
+    def add(done: Column, part: Column) -> Column:
+        text = F.coalesce(F.concat(done["open"], F.lit(","), part), part)
+        whole = opened(text) <= 0
+        return F.struct(F.when(whole, F.concat(done["parts"], F.array(text))).otherwise(done["parts"]).alias("parts"),
+                        F.when(~whole, text).alias("open"))
+
+    first = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(None).cast("string").alias("open"))
+    return F.aggregate(F.split(c, ","), first, add, lambda done: F.when(
+        done["open"].isNull(), done["parts"]).otherwise(F.concat(done["parts"], F.array(done["open"]))))

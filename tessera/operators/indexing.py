@@ -56,18 +56,6 @@ def table_descriptions(columns: DataFrame) -> DataFrame:
         .select("project_id", "model_id", "model_name", "columns", "column_count")
 
 
-def chunk_documents(chunks: DataFrame) -> DataFrame:
-    """Schema chunks as index documents with JSON content."""
-    content = F.when(F.col("kind") == "TABLE", F.to_json(F.struct(
-        F.lit("TABLE").alias("type"), F.col("model_name").alias("name")))).otherwise(
-        F.to_json(F.struct(F.lit("TABLE_COLUMNS").alias("type"),
-                           F.array_join("entries", ", ").alias("columns"))))
-    return chunks.select("project_id", F.lit("db_schema").alias("collection"),
-                         F.col("model_name").alias("item_id"), content.alias("content"),
-                         F.to_json(F.struct(F.lit("TABLE_SCHEMA").alias("type"),
-                                            F.col("model_name").alias("name"))).alias("meta"))
-
-
 def description_documents(descriptions: DataFrame) -> DataFrame:
     """Table descriptions as index documents with JSON content."""
     return descriptions.select(

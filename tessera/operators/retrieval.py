@@ -303,6 +303,19 @@ def retrieve_instructions(questions: DataFrame, points: DataFrame, threshold: fl
     return glob.unionByName(matched)
 
 
+def retrieve_tables(questions: DataFrame, points: DataFrame, k: int = 10, hits: DataFrame | None = None) -> DataFrame:
+    """(question_id, table_name, rank) of the tables whose descriptions are among the ``k`` most similar.
+
+    ``hits`` may carry a precomputed top-k over the description points.
+    """
+    desc = points.where(F.col("collection") == "table_descriptions")
+    if hits is None:
+        hits = similarity_top_k(questions, desc, k)
+    return hits.select("question_id", "rank", "point_id").join(
+        desc.select("point_id", meta_text("name").alias("table_name")), "point_id") \
+        .groupBy("question_id", "table_name").agg(F.min("rank").alias("rank"))
+
+
 def retrieve_schema(questions: DataFrame, points: DataFrame, k: int = 10,
                     hits: DataFrame | None = None) -> DataFrame:
     """Each question's top tables by description similarity with their schema chunks.
@@ -311,12 +324,7 @@ def retrieve_schema(questions: DataFrame, points: DataFrame, k: int = 10,
     the join carries one row per table.  ``hits`` may carry a precomputed
     top-k over the description points.
     """
-    desc = points.where(F.col("collection") == "table_descriptions")
-    if hits is None:
-        hits = similarity_top_k(questions, desc, k)
-    hits = hits.select("question_id", "rank", "point_id").join(
-        desc.select("point_id", meta_text("name").alias("table_name")), "point_id")
-    best = hits.groupBy("question_id", "table_name").agg(F.min("rank").alias("rank"))
+    best = retrieve_tables(questions, points, k, hits)
     content = F.try_parse_json(F.col("content"))
     kind = F.try_variant_get(content, "$.type", "string")
     chunks = points.where(F.col("collection") == "db_schema").select(
@@ -333,45 +341,6 @@ def retrieve_schema(questions: DataFrame, points: DataFrame, k: int = 10,
         .select("question_id", "table_name", F.col("rank").cast("int"), "chunks", "columns")
 
 
-def render_context(schemas: DataFrame, keep: DataFrame | None = None,
-                   budget_tokens: int = 100_000) -> DataFrame:
-    """DDL text per question from its retrieved tables, in rank order.
-
-    Each table's column chunks become one ``CREATE TABLE`` statement with one
-    column per line.  ``keep`` optionally lists (question_id, table_name,
-    column_name) to prune to; tables it does not mention keep all columns.
-    Flags mark contexts over the token budget (a quarter of the characters)
-    and contexts holding calculated fields or metrics.  Without pruning the
-    statements are built from the chunk texts directly, with no per-column
-    rows.
-    """
-    if keep is None:
-        tables = schemas.select("question_id", "table_name", "rank", F.array_join(F.transform(
-            "columns", lambda c: F.regexp_replace(F.trim(c), r",\s*", ",\n  ")), ",\n  ")
-            .alias("body"))
-    else:
-        cols = schemas.select("question_id", "table_name", "rank", F.posexplode(F.flatten(
-            F.transform("columns", lambda c: F.split(c, r",\s*")))).alias("pos", "col"))
-        cols = cols.where(F.trim("col") != "") \
-            .withColumn("column_name", F.split(F.trim("col"), r"\s+")[0])
-        listed = keep.select("question_id", "table_name").distinct().withColumn("__pruned", F.lit(True))
-        kept = keep.select("question_id", "table_name", "column_name").withColumn("__k", F.lit(True))
-        cols = cols.join(listed, ["question_id", "table_name"], "left") \
-            .join(kept, ["question_id", "table_name", "column_name"], "left") \
-            .where(F.col("__pruned").isNull() | F.col("__k").isNotNull())
-        tables = cols.groupBy("question_id", "table_name", "rank").agg(F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", F.trim("col").alias("c")))),
-            lambda s: s["c"]), ",\n  ").alias("body"))
-    tables = tables.withColumn("ddl", F.concat(F.lit("CREATE TABLE "), F.col("table_name"),
-                                               F.lit(" (\n  "), F.col("body"), F.lit("\n);")))
-    per_q = tables.groupBy("question_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "table_name", "ddl"))),
-                                 lambda s: s["ddl"]), "\n\n").alias("context"),
-        F.bool_or(F.lower("body").contains("calculated")).alias("has_calculated_field"),
-        F.bool_or(F.lower("table_name").contains("metric")).alias("has_metric"))
-    return per_q.withColumn("over_budget", F.ceil(F.length("context") / 4) > budget_tokens)
-
-
 # --------------------------------------------------------------------------
 # Embedding
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import generation as gen
-from tessera.operators import logs, retrieval as rt
-from tessera.session import work_path
+from tessera.operators import logs, retrieval as rt, schema_index
+from tessera.session import stage_table, work_path
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
-SQL_TEMPLATE = ("### DATABASE SCHEMA ###\n{context}\n\n### PREVIOUS QUESTIONS ###\n{history}\n\n"
-                "### QUESTION ###\n{question}\n")
+SQL_TEMPLATE = ("Write one SQL query over these tables that answers the question in the last line.\n\n{context}\n\n"
+                "It continues a conversation in which the user asked, oldest first:\n{history}\n\n{question}\n")
+BATCH_TEMPLATE = ("Write one SQL query over these tables that answers the question in the last line.\n\n{context}\n\n"
+                  "Queries that answered similar questions:\n{examples}\n\nThe project asks you to observe:\n{instructions}\n\n{question}\n")
 INTENT_TEMPLATE = ("Classify the intent of this question as TEXT_TO_SQL, GENERAL, MISLEADING_QUERY "
                    "or USER_GUIDE and answer in JSON with an intent field: {question}")
 
@@ -63,8 +65,7 @@ def attempt_outcomes_by_project(spark: SparkSession, root: str) -> DataFrame:
 def _question_contexts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     questions = read_table(spark, root, "asked_questions")
     points = read_table(spark, root, "index_points")
-    contexts = rt.render_context(rt.retrieve_schema(questions, points, 10))
-    return questions, contexts
+    return questions, schema_index.render_context(questions, rt.retrieve_tables(questions, points), stage_table(schema_index.table_definitions(points), "definitions"))
 
 
 def _thread_history(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
@@ -156,15 +157,13 @@ def ask_questions_batch(spark: SparkSession, root: str, model: gen.Model) -> Dat
                                                   "left_semi")) \
         .groupBy("question_id").agg(F.array_join(F.array_sort(F.collect_set("instruction")), "\n")
                                     .alias("instructions"))
-    contexts = rt.render_context(rt.retrieve_schema(todo, points, 10,
-                                                    hits=of("table_descriptions")))
+    contexts = schema_index.render_context(todo, rt.retrieve_tables(todo, points, hits=of("table_descriptions")),
+                                           stage_table(schema_index.table_definitions(points), "definitions"))
     rows = todo.select("question_id", "project_id", "text") \
         .join(contexts.select("question_id", "context"), "question_id", "left") \
         .join(examples, "question_id", "left").join(instructions, "question_id", "left")
-    template = ("### SCHEMA ###\n{context}\n### EXAMPLES ###\n{examples}\n"
-                "### INSTRUCTIONS ###\n{instructions}\n### QUESTION ###\n{question}\n")
-    prompt = gen.render_prompt(template, {"context": "context", "examples": "examples",
-                                          "instructions": "instructions", "question": "text"})
+    prompt = gen.render_prompt(BATCH_TEMPLATE, {"context": "context", "examples": "examples",
+                                                "instructions": "instructions", "question": "text"})
     replied = gen.clean_replies(gen.generate(rows.where("context is not null"), prompt, model), "reply")
     outcomes = gen.resolve_attempts(read_table(spark, root, "sql_attempts"))
     status = F.coalesce("status", F.lit("GENERATED_ONLY"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import retrieval as rt
+from tessera.operators import schema_index
 from tessera.operators.evaluation import context_units as extract_units
-from tessera.session import work_path
+from tessera.session import stage_table, work_path
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
@@ -117,12 +118,25 @@ def retrieve_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def render_context(spark: SparkSession, root: str) -> DataFrame:
     """DDL context per question from its retrieved schema, with budget and content flags."""
-    return rt.render_context(retrieve_schema(spark, root))
+    questions, points = _inputs(spark, root)
+    definitions = stage_table(schema_index.table_definitions(points), "definitions")
+    return schema_index.render_context(questions, rt.retrieve_tables(questions, points), definitions)
 
 
 def context_units(spark: SparkSession, root: str) -> DataFrame:
-    """``table.column`` units named by each question's rendered DDL context."""
-    return extract_units(render_context(spark, root), "question_id", "context")
+    """``table.column`` units that the tables retrieved for each question name in their DDL.
+
+    Each table's statement is read once and then joined to the questions.
+    """
+    questions, points = _inputs(spark, root)
+    tables = stage_table(schema_index.table_definitions(points).select(
+        "project_id", "table_name", F.monotonically_increasing_id().alias("table_id"),
+        schema_index.create_table(F.col("table_name"), F.col("entries")).alias("ddl")), "table_texts")
+    units = extract_units(tables, "table_id", "ddl").groupBy("table_id").agg(
+        F.sort_array(F.collect_list(F.struct("line", "unit"))).alias("units"))
+    met = rt.retrieve_tables(questions, points).join(questions.select("question_id", "project_id"), "question_id") \
+        .join(tables.drop("ddl").join(units, "table_id"), ["project_id", "table_name"])
+    return met.select("question_id", "rank", F.explode("units").alias("u")).select("question_id", "rank", "u.line", "u.unit")
 
 
 def embed_texts(spark: SparkSession, root: str) -> DataFrame:
