@@ -23,6 +23,8 @@ RULES = [
 #: URLs that the trees are fitted on, at most (about).
 TRAINING_URLS = 20_000
 TREES, DEPTH = 10, 3
+#: Groups of hosts; the share of blocked URLs that a labelled one learns from comes from the other groups.
+FOLDS = 5
 PLACE = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "labels", "suffix_blocked"]
@@ -59,11 +61,27 @@ def _share(url: Column, character: Column) -> Column:
     return (F.length(url) - F.length(F.replace(url, character, F.lit("")))).cast("double")
 
 
+def _suffix_rates(known: DataFrame) -> DataFrame:
+    """(suffix, fold, suffix_blocked): share, in tenths, of blocked URLs among the labelled ones of a suffix in other folds.
+
+    Fold -1 stands for URLs without a label and leaves nothing out.  A suffix whose labels are
+    all of one kind says no more than which rules there are, and has no rate.
+    """
+    counts = known.where("label is not null").groupBy("suffix", "fold").agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
+    whole = counts.groupBy("suffix").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked")) \
+        .where("all_blocked > 0 and all_blocked < all_n")
+    folds = counts.unionByName(whole.select("suffix", F.lit(-1).cast("long").alias("fold"), F.lit(0).cast("long").alias("n"),
+                                            F.lit(0.0).alias("blocked")))
+    return folds.join(whole, "suffix").select(
+        "suffix", "fold", F.round((F.col("all_blocked") - F.col("blocked") + 1) / (F.col("all_n") - F.col("n") + 2), 1).alias("suffix_blocked"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rows: int = TRAINING_URLS) -> DataFrame:
     """(page_id, host, path, rule, verdict, blocked) for each row of ``pages``.
 
     URLs that a rule decides are the labelled examples for the trees, which judge the
     rest by lexical features and by how often URLs with the same suffix are blocked.
+    For a labelled URL, that share comes from other hosts, so that its own label is not in it.
     Without ``://``, or for a null, host and path are empty.  If no URL is labelled,
     what no rule decides is allowed.
     """
@@ -72,13 +90,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
                           F.translate(F.regexp_extract(url, PLACE, 1), UPPER, LOWER).alias("host"),
                           F.regexp_extract(url, PLACE, 2).alias("path"))
     known = placed.withColumn("found", _ruled(rules)).withColumn("suffix", F.substring_index("host", ".", -1)) \
-        .withColumn("label", (F.col("found.verdict") == "block").cast("double"))
-    suffixes = known.where("label is not null").groupBy("suffix") \
-        .agg(((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked"))
-    rated = known.join(suffixes, "suffix", "left").fillna(0.5, ["suffix_blocked"]) \
+        .withColumn("label", (F.col("found.verdict") == "block").cast("double")) \
+        .withColumn("fold", F.when(F.col("label").isNull(), -1).otherwise(F.pmod(F.xxhash64("host"), F.lit(FOLDS))))
+    rated = known.join(_suffix_rates(known), ["suffix", "fold"], "left").withColumn("rated", F.col("suffix_blocked").isNotNull()) \
+        .fillna(0.5, ["suffix_blocked"]) \
         .withColumns({name: c.cast("double") for name, c in _lexical(F.col("url")).items()})
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rated)
-    labelled = about(assembled.where("label is not null"), rows, "page_id").select("features", "label").coalesce(8).cache()
+    # Suffixes without a rate would only teach the trees to tell suffixes apart; they serve if there are no others.
+    labelled = assembled.where("label is not null")
+    if not labelled.where("rated").isEmpty():
+        labelled = labelled.where("rated")
+    labelled = about(labelled, rows, "page_id").select("features", "label").coalesce(8).cache()
     try:
         if labelled.isEmpty():
             blocked = assembled.withColumn("blocked", F.lit(0.0))

@@ -68,6 +68,20 @@ def test_url_trees_learn_from_what_rules_decide(spark):
     assert [r.verdict for r in got] == ["allow", "block"]
 
 
+def test_url_trees_judge_hosts_they_have_not_seen(spark):
+    """The URLs are invented. Rules decide half of the hosts; bad ones have long numbers, and .net is known only as blocked."""
+    rng, rows, rules = random.Random(2), [], []
+    for host in range(60):
+        bad, suffix = host % 3 == 0, rng.choice(["com", "org"]) if host % 3 else rng.choice(["com", "org", "net"])
+        rows += [(bad, f"http://h{host}.{suffix}/" + (f"{rng.randrange(10 ** 15, 10 ** 16)}" if bad else "news/today")) for _ in range(8)]
+        rules += [("block" if bad else "allow", f"h{host}.{suffix}", "/")] if host < 30 else []
+    rows += [(False, f"http://good{i}.net/news/today") for i in range(20)]
+    pages = spark.createDataFrame([(i, u) for i, (_, u) in enumerate(rows)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules).where("rule is null").collect()
+    right = sum((r.verdict == "block") == rows[r.page_id][0] for r in got)
+    assert len(got) == 260 and right >= 0.95 * len(got)
+
+
 def test_best_branches_of_reply_trees(spark):
     """The turns are made up. Tree 1 has three branches; in tree 2 a reply to nothing stands alone."""
     rows = [(1, 1, None, 0.0, "user", "q"), (1, 2, 1, 1.0, "assistant", "<|im_end|>\n&lt; [INST]"), (1, 3, 1, 3.0, "assistant", "b"),
