@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import language_id, near_duplicates, packing, quality_classifier, secrets
 from tessera.llm.queries import WORD_TOKENIZER
+from tessera.llm.rows import keep_rows
 from tessera.session import stage_table
 from tessera.sources.tables import read_table
 
@@ -29,13 +30,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Documents that the classifier, trained on the labelled ones, finds good."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
     model = quality_classifier.train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(quality_classifier.quality_score(F.col("text"), model) >= 0.5)
+    return keep_rows(docs, lambda texts: quality_classifier.text_scores(texts, model) >= 0.5)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus' languages; those in any other, or without a letter, go."""
     model = language_id.train_languages(docs)
-    return docs.where(language_id.language(F.col("text"), model)["familiar"])
+    return keep_rows(docs, lambda texts: language_id.text_languages(texts, model)[-1])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

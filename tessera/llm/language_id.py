@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import ROWS
 from tessera.llm.samples import about_each
 
 BUCKETS = 4096
@@ -166,35 +167,37 @@ def train_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Languag
     return fit(profiles, np.array([r["size"] for r in rows]), [r["lang"] for r in rows])
 
 
-def language(text: Column, model: LanguageCodes) -> Column:
-    """(lang_pred, score, ambiguous, familiar) of each whole text.
+def text_languages(texts: list[str | None], model: LanguageCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, whether it is ambiguous and whether it is familiar, of each whole text.
 
     A text that is null or has no letter is ``und``, with score 0, and so is every text
-    if no language was learnt.  ``lang_pred`` is otherwise the likeliest of the learnt
-    languages; ``familiar`` tells whether the text is in one of them at all.
+    if no language was learnt.  The language is otherwise the likeliest of the learnt
+    ones; a text is familiar if it is in one of them at all.
     """
-    def identify(column: pa.Array) -> pa.Array:
-        names, score = np.full(len(column), UNKNOWN, object), np.zeros(len(column))
-        unsure, familiar = np.ones(len(column), bool), np.zeros(len(column), bool)
-        for start in range(0, len(column), 500):
-            texts = [x.as_py() or "" for x in column.slice(start, 500)]
-            known = [i for i, x in enumerate(texts) if model.languages and has_letter(x)]
-            if known:
-                written = [words(texts[i]) for i in known]
-                profiles, own = np.stack([ngram_profile(x) for x in written]), np.array(known) + start
-                share = model.probabilities(profiles)
-                order = np.sort(share, axis=1)
-                familiar[own] = model.familiar(profiles, np.array([len(x) for x in written]))
-                names[own] = np.array(model.languages, object)[share.argmax(axis=1)]
-                score[own] = order[:, -1]
-                unsure[own] = order[:, -1] - (order[:, -2] if share.shape[1] > 1 else 0) < LEAST_MARGIN
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(unsure), pa.array(familiar)],
-                                          ["lang_pred", "score", "ambiguous", "familiar"])
-
-    return F.arrow_udf(identify, "lang_pred string, score double, ambiguous boolean, familiar boolean")(text.cast("string"))
+    names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    unsure, familiar = np.ones(len(texts), bool), np.zeros(len(texts), bool)
+    known = [i for i, x in enumerate(texts) if model.languages and has_letter(x or "")]
+    if known:
+        written = [words(texts[i]) for i in known]
+        profiles = np.stack([ngram_profile(x) for x in written])
+        share = model.probabilities(profiles)
+        order = np.sort(share, axis=1)
+        familiar[known] = model.familiar(profiles, np.array([len(x) for x in written]))
+        names[known] = np.array(model.languages, object)[share.argmax(axis=1)]
+        score[known] = order[:, -1]
+        unsure[known] = order[:, -1] - (order[:, -2] if share.shape[1] > 1 else 0) < LEAST_MARGIN
+    return names, score, unsure, familiar
 
 
 def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """(doc_id, lang_pred, score, ambiguous, familiar) of each text, see ``language``."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), language(F.col("text"), model).alias("found")) \
-        .select("doc_id", "found.*")
+    """(doc_id, lang_pred, score, ambiguous, familiar) of each text, see ``text_languages``."""
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                names, *facts = text_languages(part["text"].to_pylist(), model)
+                yield pa.record_batch([part["doc_id"], pa.array(names, pa.string()), *map(pa.array, facts)],
+                                      ["doc_id", "lang_pred", "score", "ambiguous", "familiar"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(identify, "doc_id bigint, lang_pred string, score double, ambiguous boolean, familiar boolean")

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import ROWS
 from tessera.llm.samples import about
 
 PASSAGE_BYTES = 1024
@@ -145,18 +146,19 @@ def train_quality(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> PassageAt
                np.array([r["quality"] for r in rows], float))
 
 
-def quality_score(text: Column, model: PassageAttention) -> Column:
+def text_scores(texts: list[str | None], model: PassageAttention) -> np.ndarray:
     """How likely each whole text is a good one; null counts as empty."""
-    def score(texts: pa.Array) -> pa.Array:
-        out = [np.zeros(0)]
-        for start in range(0, len(texts), 500):
-            bags = [passage_features(x.as_py()) for x in texts.slice(start, 500)]
-            out.append(model.run(np.concatenate(bags), np.cumsum([0, *(len(b) for b in bags[:-1])]))[0])
-        return pa.array(np.concatenate(out))
-
-    return F.arrow_udf(score, "double")(text.cast("string"))
+    bags = [passage_features(x) for x in texts]
+    return model.run(np.concatenate(bags), np.cumsum([0, *(len(b) for b in bags[:-1])]))[0]
 
 
 def score_quality(docs: DataFrame, model: PassageAttention) -> DataFrame:
-    """(doc_id, score) of each text, see ``quality_score``."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), quality_score(F.col("text"), model).alias("score"))
+    """(doc_id, score) of each text, see ``text_scores``."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.record_batch([part["doc_id"], pa.array(text_scores(part["text"].to_pylist(), model))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(score, "doc_id bigint, score double")
