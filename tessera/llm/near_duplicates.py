@@ -37,9 +37,9 @@ MARGIN = 30
 BLOCK_SHINGLES = 400_000
 LEAST_SHINGLES = 200
 #: Texts of one side of a block of sketches.
-BLOCK_SKETCHES = 4096
+BLOCK_SKETCHES = 2048
 #: Texts that seek a partner, values, and pairs of sketches compared at once within a block.
-ROWS, COLUMNS, PAIRS = 256, 1024, 8192
+ROWS, COLUMNS, PAIRS = 128, 512, 2048
 FILL = np.iinfo(np.int64).max
 PLACED = "value bigint, doc_id bigint, component bigint, seeks boolean, asked boolean"
 

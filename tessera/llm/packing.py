@@ -24,7 +24,7 @@ from tessera.session import stage_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 
 
 class WordTokens:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import xxhash
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
