@@ -18,6 +18,9 @@ from tessera.llm.rows import keep_rows
 from tessera.session import stage_table
 from tessera.sources.tables import read_table
 
+#: Fewer than packing alone would remember, since Python workers keep the memory of every stage.
+CACHED_WORDS = 50_000
+
 
 def _new_column(docs: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``docs`` has it."""
@@ -65,7 +68,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens in training sequences of fixed length."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    return packing.pack_best_fit(packing.tokenized(docs, tokenizer, keep_ids=False))
+    return packing.pack_best_fit(packing.tokenized(docs, tokenizer, keep_ids=False, cached_words=CACHED_WORDS))
 
 
 STAGES = [

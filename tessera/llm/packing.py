@@ -24,7 +24,8 @@ from tessera.session import stage_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 50_000
+#: Words whose tokens a task remembers; fewer take less memory and more time.
+CACHED_WORDS = 300_000
 
 
 class WordTokens:
@@ -37,15 +38,15 @@ class WordTokens:
 
     CLOSED = re.compile(rb"(.*[a-z0-9])([!-/:-@\[-`{-~]+)", re.S)
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most: int = CACHED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.most, self.known = most, {}
         self.earlier: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.most:
             self.known, self.earlier = {}, self.known
         known, earlier, joined, rest = self.known, self.earlier, [], []
         tokenize = self.tokenizer.model.tokenize
@@ -80,7 +81,7 @@ class WordTokens:
 
 
 def tokenized(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT,
-              keep_ids: bool = True) -> DataFrame:
+              keep_ids: bool = True, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of at most ``most`` tokens: doc_id, piece, start, length, ids, ids_crc32.
 
     A document is the ids of its whole text followed by ``end``; a null text counts
@@ -90,7 +91,7 @@ def tokenized(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end:
     ``keep_ids`` it stands in for them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, last = WordTokens(tokenizer), np.array([end], "<u4").tobytes()
+        coder, last = WordTokens(tokenizer, cached_words), np.array([end], "<u4").tobytes()
         for batch in batches:
             rows, ids = [], []
             for doc, coded in zip(batch["doc_id"].to_pylist(), coder.encode(x.as_py() for x in batch["text"]), strict=True):
