@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_utc_suffix
-from tessera.operators import logs
+from tessera.operators import deployments, logs
 from tessera.sources.tables import read_table
 
 PAGE = {"project_id": 1, "api_type": "RUN_SQL", "start": dt.datetime(2025, 3, 1),
@@ -230,3 +230,36 @@ SELECT deploy_id, project_id, status, hash, sha1(manifest) AS computed_hash,
        coalesce(lower(hash) = sha1(manifest), false) AS matches
 FROM deploy_log
 """
+
+
+def deployment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change log of each project's semantic model, from one successful deployment to the next."""
+    return deployments.deployment_changes(read_table(spark, root, "deploy_log", [
+        "project_id", "deploy_id", "status", "manifest", "created_at"]))
+
+
+DEPLOYMENT_CHANGES_SQL = """
+WITH d AS (SELECT project_id, deploy_id, manifest, row_number() OVER (PARTITION BY project_id ORDER BY created_at, deploy_id) AS n
+           FROM deploy_log WHERE status = 'SUCCESS' AND json_valid(manifest) AND json_type(manifest) = 'OBJECT'),
+m0 AS (SELECT project_id, deploy_id, n, unnest(CAST(json_extract(manifest, '$.models') AS JSON[])) AS j,
+         generate_subscripts(CAST(json_extract(manifest, '$.models') AS JSON[]), 1) AS i FROM d),
+m AS (SELECT project_id, n, j ->> 'name' AS model, arg_min(j, i) AS j FROM m0 WHERE j ->> 'name' IS NOT NULL GROUP BY 1, 2, 3),
+c0 AS (SELECT project_id, n, model, unnest(CAST(json_extract(j, '$.columns') AS JSON[])) AS k,
+         generate_subscripts(CAST(json_extract(j, '$.columns') AS JSON[]), 1) AS i FROM m),
+c AS (SELECT project_id, n, model, k ->> 'name' AS name, arg_min(k, i) ->> 'type' AS type FROM c0
+      WHERE k ->> 'name' IS NOT NULL GROUP BY 1, 2, 3, 4),
+p AS (SELECT a.project_id, a.deploy_id, b.deploy_id AS previous_deploy_id, a.n FROM d a JOIN d b ON b.project_id = a.project_id AND b.n = a.n - 1),
+mo AS (SELECT p.*, m.model FROM p JOIN m ON m.project_id = p.project_id AND m.n = p.n - 1),
+mn AS (SELECT p.*, m.model FROM p JOIN m ON m.project_id = p.project_id AND m.n = p.n),
+kept AS (SELECT * FROM mo INTERSECT SELECT * FROM mn),
+co AS (SELECT k.*, c.name, c.type FROM kept k JOIN c ON c.project_id = k.project_id AND c.n = k.n - 1 AND c.model = k.model),
+cn AS (SELECT k.*, c.name, c.type FROM kept k JOIN c ON c.project_id = k.project_id AND c.n = k.n AND c.model = k.model)
+SELECT project_id, deploy_id, previous_deploy_id, 'ADDED_MODEL' AS change, model AS model_name, NULL AS column_name, NULL AS old_type, NULL AS new_type
+FROM (SELECT * FROM mn EXCEPT SELECT * FROM mo)
+UNION ALL SELECT project_id, deploy_id, previous_deploy_id, 'REMOVED_MODEL', model, NULL, NULL, NULL FROM (SELECT * FROM mo EXCEPT SELECT * FROM mn)
+UNION ALL SELECT coalesce(cn.project_id, co.project_id), coalesce(cn.deploy_id, co.deploy_id), coalesce(cn.previous_deploy_id, co.previous_deploy_id),
+  CASE WHEN co.name IS NULL THEN 'ADDED_COLUMN' WHEN cn.name IS NULL THEN 'REMOVED_COLUMN' ELSE 'CHANGED_TYPE' END,
+  coalesce(cn.model, co.model), coalesce(cn.name, co.name), co.type, cn.type
+FROM co FULL JOIN cn ON cn.deploy_id = co.deploy_id AND cn.model = co.model AND cn.name = co.name
+WHERE co.name IS NULL OR cn.name IS NULL OR lower(trim(co.type)) IS DISTINCT FROM lower(trim(cn.type))
+"""

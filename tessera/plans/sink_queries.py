@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.semantic_queries import _customer_spend
 from tessera.session import checkpoint_root, work_path
+from tessera.sources.csv_files import load_csv, write_csv
 from tessera.sources.sinks import copy_table, materialize, write_json_lines
 from tessera.sources.tables import read_table
 
@@ -48,8 +49,30 @@ def result_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copy_source_table(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the line items into the lake as a table partitioned by return flag and
-    read the copy back."""
+    """Copy the line items into the lake, in folders by return flag, and read the copy back."""
     target = work_path(spark, "lake_copy")
-    copy_table(read_table(spark, root, "lineitem"), target, partition_by=["l_returnflag"])
-    return spark.read.parquet(target)
+    lines = read_table(spark, root, "lineitem")
+    copy_table(lines, target, partition_by=["l_returnflag"])
+    return spark.read.parquet(target).select(*lines.columns)
+
+
+COPY_SOURCE_TABLE_SQL = "SELECT * FROM lineitem"
+
+
+def load_csv_source(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver the answers of all threads as CSV files, then load them as a typed table.
+
+    The declared types are those of the delivered columns; rows that do not fit them are
+    set aside beside the loaded ones.
+    """
+    folder = work_path(spark, "csv_source")
+    answers = read_table(spark, root, "thread_responses", [
+        "response_id", "thread_id", "project_id", "question", "sql", "status", "view_id", "created_at"])
+    write_csv(answers, f"{folder}/delivery")
+    loaded, _ = load_csv(spark, f"{folder}/delivery", answers.schema, f"{folder}/table")
+    return loaded
+
+
+LOAD_CSV_SOURCE_SQL = """
+SELECT response_id, thread_id, project_id, question, sql, status, view_id, created_at FROM thread_responses
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.cohorts import cohort_retention
 from tessera.operators.relational import (
     expand_interval, filter_period, latest_slice, ratio, running_total, string_agg, top_k,
     week_start_sunday, whole_months_before,
@@ -449,3 +450,23 @@ SELECT n.n_name, sum(o.o_totalprice) AS revenue, t.total,
 FROM orders o JOIN customer c ON c.c_custkey = o.o_custkey JOIN nation n ON n.n_nationkey = c.c_nationkey, t
 GROUP BY n.n_name, t.total
 """
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each month's new ones keep ordering later, and for how much."""
+    orders = read_table(spark, root, "orders", ["o_custkey", "o_orderdate", "o_totalprice"])
+    return cohort_retention(orders, "o_custkey", "o_orderdate", "o_totalprice")
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT o_custkey AS c, CAST(date_trunc('month', o_orderdate) AS DATE) AS m, o_totalprice AS v
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, min(m) AS cohort FROM o GROUP BY c),
+g AS (SELECT cohort, count(*) AS customers,
+        unnest(range(0, date_diff('month', cohort, (SELECT max(m) FROM o)) + 1)) AS n FROM f GROUP BY cohort)
+SELECT g.cohort, CAST(g.n AS INTEGER) AS month_number, g.customers, count(DISTINCT a.c) AS active_customers,
+  count(DISTINCT a.c) / g.customers AS retention, sum(a.v) AS order_value
+FROM g LEFT JOIN (SELECT o.*, f.cohort FROM o JOIN f USING (c)) a
+  ON a.cohort = g.cohort AND date_diff('month', a.cohort, a.m) = g.n
+GROUP BY g.cohort, g.n, g.customers
+"""

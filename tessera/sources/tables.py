@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,16 +32,6 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             multi_line: bool = False) -> DataFrame:
-    """CSV with a header; declared types when ``schema`` is given, else all strings."""
-    reader = spark.read.option("header", True).option("multiLine", multi_line) \
-        .option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
 def scan_table(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
                lower_bound: int | None = None, upper_bound: int | None = None,
                num_partitions: int | None = None, fetch_size: int = 10000,
