@@ -13,8 +13,9 @@ ended.  The final tables equal the batch computation over all input:
   stored by batch and month; touched months are re-merged from their partials.
   Nothing is dropped behind a watermark, so late rows are never lost.
 * Knowledge index: the current version of every pair and instruction is
-  kept as a state table; each batch merges its rows into the state, derives
-  the documents, and writes both as a new version named by the batch id.
+  kept as a state table, split into parts by a hash of the item.  Each batch
+  rewrites only the parts it touches, with their documents, and a small table
+  per version names the batch that last wrote each part.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ import datetime as dt
 import traceback
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.scalars import truncate
+from tessera.functions.text import trim_ws
 from tessera.operators import logs
 from tessera.session import work_path
 from tessera.sources import knowledge as kn
@@ -236,16 +238,37 @@ FROM events WHERE ts IS NOT NULL GROUP BY 1, 2
 
 @dataclass(frozen=True)
 class KnowledgeStore:
-    """Versioned state and documents of one knowledge feed."""
+    """Versioned state and documents of one knowledge feed, in ``parts`` parts (fixed for a store)."""
 
     root: str
     kind: str
+    parts: int = 32
 
-    def state(self, version: int) -> str:
-        return f"{self.root}/{self.kind}/state/v={version:012d}"
+    def folder(self, table: str) -> str:
+        return f"{self.root}/{self.kind}/{table}"
 
-    def docs(self, version: int) -> str:
-        return f"{self.root}/{self.kind}/docs/v={version:012d}"
+    def path(self, table: str, version: int) -> str:
+        return f"{self.folder(table)}/v={version:012d}"
+
+    def part(self, item: str) -> Column:
+        """The part that holds an item, by its project and trimmed id."""
+        return F.pmod(F.xxhash64("project_id", trim_ws(F.coalesce(item, F.lit("")))), F.lit(self.parts)).cast("int")
+
+
+def _owners(spark: SparkSession, store: KnowledgeStore, before: int | None = None) -> dict[int, int]:
+    """The version that last wrote each part, as of the newest complete version (below ``before``)."""
+    done = [v for v in _versions(spark, store.folder("parts")) if before is None or v < before]
+    return {r.part: r.version for r in spark.read.parquet(store.path("parts", done[-1])).collect()} if done else {}
+
+
+def _read_parts(spark: SparkSession, store: KnowledgeStore, table: str, owners: dict[int, int], schema: T.StructType) -> DataFrame:
+    """The rows of each part from the version that owns it; other folders are not read."""
+    owned = F.lit(False)
+    for version in sorted(set(owners.values())):
+        owned |= (F.col("v") == version) & F.col("part").isin([p for p, v in owners.items() if v == version])
+    layout = T.StructType([*schema.fields, T.StructField("v", T.LongType()), T.StructField("part", T.IntegerType())])
+    return spark.read.schema(layout).option("basePath", store.folder(table)) \
+        .parquet(*[store.path(table, v) for v in sorted(set(owners.values()))]).where(owned).select(*schema.names)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -271,25 +294,42 @@ KINDS = {
 }
 
 
+DOCUMENT_SCHEMA = T.StructType([T.StructField(name, kind()) for name, kind in [
+    ("collection", T.StringType), ("project_id", T.LongType), ("item_id", T.StringType), ("question", T.StringType),
+    ("sql", T.StringType), ("instruction", T.StringType), ("is_default", T.BooleanType)]])
+
+
 def knowledge_batch(store: KnowledgeStore):
-    """The ``foreachBatch`` handler: merge the batch into the current versions,
-    derive documents, write both as version ``batch_id``."""
+    """The ``foreachBatch`` handler: merge the batch into the parts it touches and write those
+    parts and their documents as version ``batch_id``.
+
+    The table of owners is written last, so a version counts only once it is complete, and
+    a replayed batch starts from the version before it.
+    """
     id_col, text_col, importer, documents = KINDS[store.kind]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, f"{store.root}/{store.kind}/state") if v < batch_id]
-        rows = batch
-        if earlier:
-            rows = spark.read.parquet(store.state(earlier[-1])).unionByName(batch)
+        touched = {r.part for r in batch.select(store.part(id_col).alias("part")).distinct().collect()}
+        owners = _owners(spark, store, before=batch_id)
+        old, rows = {p: v for p, v in owners.items() if p in touched}, batch
+        if old:
+            rows = batch.unionByName(_read_parts(spark, store, "state", old, batch.schema))
         current, _ = kn.current_versions(rows, id_col, text_col)
-        state = current.select(*batch.columns)
-        state.write.mode("overwrite").parquet(store.state(batch_id))
-        state = spark.read.parquet(store.state(batch_id))
-        documents(importer(state).accepted).write.mode("overwrite").parquet(store.docs(batch_id))
+        _write_parts(current.select(*batch.columns), store.part(id_col), store.path("state", batch_id))
+        new = dict.fromkeys(touched, batch_id)
+        if new:
+            state = _read_parts(spark, store, "state", new, batch.schema)
+            _write_parts(documents(importer(state).accepted), store.part("item_id"), store.path("docs", batch_id))
+        spark.createDataFrame(list((owners | new).items()), "part int, version long") \
+            .coalesce(1).write.mode("overwrite").parquet(store.path("parts", batch_id))
     return handle
 
 
+def _write_parts(rows: DataFrame, part: Column, path: str) -> None:
+    rows.withColumn("part", part).repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+
+
 def start_knowledge(spark: SparkSession, source: DataFrame, store: KnowledgeStore,
                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) index maintenance for one feed."""
@@ -297,8 +337,9 @@ def start_knowledge(spark: SparkSession, source: DataFrame, store: KnowledgeStor
 
 
 def read_documents(spark: SparkSession, store: KnowledgeStore) -> DataFrame | None:
-    versions = _versions(spark, f"{store.root}/{store.kind}/docs")
-    return spark.read.parquet(store.docs(versions[-1])) if versions else None
+    """The documents of the newest complete version; None before the first batch."""
+    owners = _owners(spark, store)
+    return _read_parts(spark, store, "docs", owners, DOCUMENT_SCHEMA) if owners else None
 
 
 def knowledge_index_stream(spark: SparkSession, root: str) -> DataFrame:

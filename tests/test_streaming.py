@@ -80,3 +80,25 @@ def test_knowledge_stream_equals_batch(spark, kind):
     assert sorted(map(tuple, again.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
 
+
+
+def test_knowledge_batch_rewrites_only_touched_parts(spark, tmp_path):
+    """One pair is replaced and one deleted (a made-up feed); the parts of all others keep their version."""
+    def feed(*rows):
+        return spark.createDataFrame([(p, i, f"question {i}", sql, op, at, at) for p, i, sql, op, at in rows],
+                                     "project_id long, pair_id string, question string, sql string, op string, created_at long, updated_at long")
+
+    store = jobs.KnowledgeStore(str(tmp_path), "sql_pairs", parts=8)
+    handle = jobs.knowledge_batch(store)
+    assert jobs.read_documents(spark, store) is None
+    handle(feed(*[(1, f"p{n}", f"SELECT {n}", "upsert", 1) for n in range(40)]), 0)
+    change = feed((1, " p3", "SELECT 'new'", "upsert", 2), (1, "p4", None, "delete", 2))
+    for _ in range(2):
+        handle(change, 1)
+        owners = jobs._owners(spark, store)
+        assert 1 <= sum(v == 1 for v in owners.values()) <= 2 and len(owners) == 8
+        want = {f"p{n}": f"SELECT {n}" for n in range(40) if n != 4} | {"p3": "SELECT 'new'"}
+        docs = jobs.read_documents(spark, store).collect()
+        assert {d.item_id: d.sql for d in docs} == want and len(docs) == len(want)
+    handle(change.limit(0), 2)
+    assert jobs.read_documents(spark, store).count() == 39
