@@ -81,10 +81,11 @@ def exact_top_k(queries: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
 
     ``queries`` has ``query_id`` and ``vector``, ``points`` has ``point_id`` and ``vector``, of
     whole numbers.  Rows without an id or a vector take no part.  With fewer than ``k``
-    points, all are returned.
+    points, all are returned.  A repeated query is asked once, with the smallest vector given
+    for its id; each row of a repeated point is a point of its own.
     """
-    queries = stage_table(queries.where("query_id is not null and vector is not null")
-                          .select("query_id", F.col("vector").cast("array<bigint>").alias("vector")), "queries")
+    queries = stage_table(queries.where("query_id is not null and vector is not null").groupBy("query_id")
+                          .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector")), "queries")
     points = stage_table(points.where("point_id is not null and vector is not null")
                          .select("point_id", F.col("vector").cast("array<bigint>").alias("vector")), "points")
     parts = {"query": -(-queries.count() // QUERY_BLOCK), "point": -(-points.count() // POINT_BLOCK)}

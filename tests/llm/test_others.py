@@ -34,6 +34,14 @@ def test_exact_top_k(spark, scale, monkeypatch):
     assert exact_search.exact_top_k(asked, rows.where("point_id < 0"), 7).count() == 0
 
 
+def test_repeated_rows_in_exact_search(spark):
+    """A query given twice gets its best points once; a point given twice fills two ranks."""
+    points = spark.createDataFrame([(1, [3]), (2, [2]), (2, [2]), (3, [1]), (4, [0])], "point_id long, vector array<long>")
+    asked = spark.createDataFrame([(9, [5]), (9, [5]), (9, [7]), (1, [1])], "query_id long, vector array<long>")
+    got = exact_search.exact_top_k(asked, points, 3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 3, 1), (9, 1, 1, 15), (9, 2, 2, 10), (9, 3, 2, 10)]
+
+
 def test_quantized(spark):
     rows = spark.createDataFrame([([0.5, -0.001],), ([1.0, None],), ([float("nan")],), ([float("inf")],), (None,), ([],)],
                                  "v array<float>")
