@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import strict_json
+from tessera.functions.scalars import literal, strict_json
 from tessera.operators.logs import distinct_calls, variant_number, variant_text
 from tessera.operators.relational import prefix_sum
 
@@ -147,19 +147,22 @@ def first_values(df: DataFrame, order: str, per_column: int = 5) -> DataFrame:
     """The first ``per_column`` distinct non-null values of each column, as text,
     in order of first appearance by ``order``.
 
-    Each value's first position is an aggregate; the ranking keeps at most
-    ``per_column`` rows per column (a group limit applied before the shuffle).
+    Each pass over the rows finds the next value of every column that may have one, as an
+    aggregate.  One value per column leaves a partition, however many different ones it holds.
     """
-    cols = [c for c in df.columns]
-    long = df.select(F.col(order).alias("__o"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in cols])).alias("__kv"))
-    firsts = long.select("__o", "__kv.column_name", "__kv.value").where(F.col("value").isNotNull()) \
-        .groupBy("column_name", "value").agg(F.min("__o").alias("__first"))
-    w = Window.partitionBy("column_name").orderBy("__first", "value")
-    ranked = firsts.withColumn("position", F.row_number().over(w)) \
-        .where(F.col("position") <= per_column)
-    return ranked.select("column_name", F.col("position").cast("int"), "value")
+    found = {c: [] for c in df.columns}
+    for position in range(per_column):
+        going = [c for c in found if len(found[c]) == position]
+        if not going:
+            break
+        texts = {c: F.col(f"`{c}`").cast("string") for c in going}
+        firsts = df.agg(*[F.min(F.when(t.isNotNull() & ~t.isin(found[c]) if found[c] else t.isNotNull(),
+                                       F.struct(F.col(order).alias("at"), t.alias("value")))) for c, t in texts.items()]).first()
+        for column, first in zip(going, firsts, strict=True):
+            if first is not None:
+                found[column].append(first["value"])
+    rows = [(c, i, v) for c, values in found.items() for i, v in enumerate(values, 1)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, position int, value string")
 
 
 def sample_rows(df: DataFrame, key: str, n: int = 15, seed: int = 0) -> DataFrame:
@@ -172,23 +175,37 @@ def estimate_tokens(df: DataFrame) -> Column:
     return F.ceil(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))) / 4).cast("bigint")
 
 
+# Ranges in which rows are counted before any is numbered.
+RANGES = 100
+
+
 def fit_budget(df: DataFrame, order: str, budget: int, step: int = 50,
                tokens: Column | None = None, base_tokens: int = 0) -> DataFrame:
     """Drop ``step`` rows at a time from the end (by ``order``) until the result
     fits ``budget`` tokens.
 
     Kept row counts are ``n, n - step, ...`` and finally 0; the largest one
-    whose running token total fits is kept.  Token totals come from a
-    distributed prefix sum, so the result is never gathered in one place.
+    whose running token total fits is kept.  Rows are first counted, with their tokens, by
+    ranges of ``order``.  Only those up to the range in which the budget runs out are numbered,
+    by a distributed prefix sum, so the work past the budget is one scan.
     Returns the kept rows with ``row_no``, ``tokens`` and ``cumulative_tokens``.
     """
     t = tokens if tokens is not None else estimate_tokens(df)
     rows = df.withColumn("tokens", t).withColumn("__one", F.lit(1))
-    running = prefix_sum(rows, order, ["tokens", "__one"], ["cumulative_tokens", "row_no"])
-    total = rows.agg(F.count(F.lit(1)).alias("__n"))
+    key = F.col(order)
+    ends = df.select(key.alias("k")).where("k is not null").orderBy(F.xxhash64("k")).limit(RANGES - 1) \
+        .agg(F.array_sort(F.collect_list("k"))).first()[0]
+    ranges = F.size(F.filter(F.array(*map(literal, ends)), lambda end: end < key)) if ends else F.lit(0)
+    sums = rows.groupBy(ranges.alias("range")).agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("tokens")).orderBy("range").collect()
+    total, used = sum(r.n for r in sums), base_tokens
+    for r in sums:
+        used += r.tokens or 0
+        if used > budget and r.range < len(ends):
+            rows = rows.where(key.isNull() | (key <= literal(ends[r.range])))
+            break
+    running = prefix_sum(rows, order, ["tokens", "__one"], ["cumulative_tokens", "row_no"]).withColumn("__n", F.lit(total))
     fits = (F.col("cumulative_tokens") + F.lit(base_tokens) <= F.lit(budget))
     on_step = ((F.col("__n") - F.col("row_no")) % F.lit(step)) == 0
-    cut = running.crossJoin(F.broadcast(total)).where(fits & on_step) \
-        .agg(F.coalesce(F.max("row_no"), F.lit(0)).alias("__keep"))
+    cut = running.where(fits & on_step).agg(F.coalesce(F.max("row_no"), F.lit(0)).alias("__keep"))
     out = running.crossJoin(F.broadcast(cut)).where(F.col("row_no") <= F.col("__keep"))
-    return out.drop("__one", "__keep")
+    return out.drop("__one", "__keep", "__n")

@@ -197,9 +197,11 @@ def thread_activity(responses: DataFrame, log: DataFrame) -> DataFrame:
                     F.greatest("__r_last", "__c_last").alias("last_activity"))
 
 
-def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5) -> DataFrame:
+def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5,
+                         answers: DataFrame | None = None) -> DataFrame:
     """For each response, up to ``keep`` of the ``window`` preceding responses of
-    its thread that carry SQL, oldest first, and the prompt they form.
+    its thread that carry SQL, oldest first, and the prompt they form.  With ``answers``,
+    some of the responses, only these get a history.
 
     Responses are numbered within their thread by a distributed running count
     (so a very long thread is numbered across many tasks), each response
@@ -211,7 +213,8 @@ def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5)
 
     numbered = prefix_sum(responses.select("thread_id", "response_id", "created_at", F.lit(1).alias("__one")),
                           ["created_at", "response_id"], "__one", "__pos", partition_by=["thread_id"]).drop("__one")
-    wanted = numbered.select("thread_id", "response_id", "__pos",
+    asked = numbered if answers is None else numbered.join(answers.select("response_id"), "response_id", "left_semi")
+    wanted = asked.select("thread_id", "response_id", "__pos",
                              F.explode(F.sequence(F.lit(1), F.lit(window))).alias("__off")) \
         .withColumn("__target", F.col("__pos") - F.col("__off")).where(F.col("__target") >= 1)
     texts = responses.where("sql <> ''").select("response_id", "question")
@@ -223,7 +226,7 @@ def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5)
         .groupBy("response_id").agg(F.array_sort(F.collect_list(
             F.struct("__off", "__rid", "__q"))).alias("__turns"))
     newest = F.reverse(F.slice("__turns", 1, keep))
-    out = responses.join(turns, "response_id", "left") \
+    out = (responses if answers is None else answers).join(turns, "response_id", "left") \
         .withColumn("__hist", F.coalesce(newest, F.array().cast(
             "array<struct<__off:int,__rid:bigint,__q:string>>")))
     qs = F.transform("__hist", lambda x: x["__q"])
@@ -237,11 +240,10 @@ def conversation_history(responses: DataFrame, window: int = 10, keep: int = 5)
 def view_documents(responses: DataFrame) -> DataFrame:
     """Retrieval documents for saved views: the history and question of the
     newest response carrying each view, with its SQL."""
-    hist = conversation_history(responses).where(F.col("view_id").isNotNull())
-    agg = hist.groupBy("view_id").agg(F.max_by(F.struct("project_id", "prompt", "sql"),
-                                               F.struct("created_at", "response_id")).alias("v"))
-    return agg.select("view_id", F.col("v.project_id").alias("project_id"),
-                      F.col("v.prompt").alias("content"), F.col("v.sql").alias("sql"))
+    newest = Window.partitionBy("view_id").orderBy(F.desc("created_at"), F.desc("response_id"))
+    saved = responses.where("view_id is not null").withColumn("__r", F.row_number().over(newest)).where("__r = 1").drop("__r")
+    return conversation_history(responses, answers=saved).select(
+        "view_id", "project_id", F.col("prompt").alias("content"), "sql")
 
 
 def response_records(log: DataFrame, response: str = "response_payload") -> DataFrame:

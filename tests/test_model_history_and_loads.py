@@ -1,4 +1,4 @@
-"""Cohorts, join paths, deployment changes, catalogs of cases and CSV loads on small rows."""
+"""Cohorts, join paths, deployment changes, catalogs of cases, chart limits and CSV loads on small rows."""
 
 import datetime as dt
 import itertools
@@ -6,7 +6,9 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators.charts import first_values, fit_budget
 from tessera.operators.cohorts import cohort_retention
 from tessera.operators.deployments import deployment_changes
 from tessera.operators.evaluation import gold_context
@@ -119,3 +121,32 @@ def test_copies_keep_partition_text(spark, tmp_path):
     rows = spark.createDataFrame([(1, "007"), (2, ""), (3, None), (4, "2025-01-01")], "id long, code string")
     copy_table(rows, f"{tmp_path}/copy", partition_by=["code"])
     assert sorted(spark.read.parquet(f"{tmp_path}/copy").select("id", "code").collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("by_text", [False, True])
+def test_budget_keeps_the_longest_head(spark, by_text):
+    """Any budget gives the head that adding up row by row gives, whatever the type of the key."""
+    rng = random.Random(5)
+    rows = [(f"{n:04d}" if by_text else n, rng.choice([1, 1, 5, 40])) for n in range(700)]
+    table = spark.createDataFrame(rng.sample(rows, len(rows)), ["k", "size"])
+    whole = sum(size for _, size in rows)
+    for budget in (0, 60, whole // 2, whole - 1, whole):
+        kept = len(rows)
+        while kept > 0 and sum(size for _, size in rows[:kept]) + 7 > budget + 7:
+            kept -= 50
+        got = fit_budget(table, "k", budget + 7, tokens=F.col("size"), base_tokens=7).orderBy("k").collect()
+        assert [r.k for r in got] == [k for k, _ in rows[:max(kept, 0)]]
+        assert [r.row_no for r in got] == list(range(1, len(got) + 1))
+
+
+def test_first_values_of_each_column(spark):
+    rng = random.Random(6)
+    rows = [(n, rng.choice(["a", "b", None]), rng.choice([None] * 30 + [1.5, 2.0, float("nan")]), None, "x" * (n % 40)) for n in range(400)]
+    table = spark.createDataFrame(rng.sample(rows, len(rows)), "k long, few string, `rare.one` double, none string, many string")
+    want = set()
+    for at, column in enumerate(table.columns):
+        texts = [r[at] for r in rows if r[at] is not None]
+        texts = ["NaN" if t != t else str(t) for t in texts]
+        want |= {(column, n, t) for n, t in enumerate(list(dict.fromkeys(texts))[:5], 1)}
+    got = first_values(table, "k").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
