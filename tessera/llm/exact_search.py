@@ -94,8 +94,12 @@ def exact_top_k(queries: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
     bound = int((longest[0] * longest[1]) ** 0.5) + 2
 
     def blocks(table: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row once for every block of the other side."""
-        return table.withColumn(own, F.pmod(F.xxhash64(f"{own}_id"), F.lit(max(1, parts[own])))) \
+        """Each row once for every block of the other side.
+
+        Block numbers have one type on both sides: equal numbers of different types hash
+        differently, so their groups would miss each other in different partitions.
+        """
+        return table.withColumn(own, F.pmod(F.xxhash64(f"{own}_id"), F.lit(max(1, parts[own]))).cast("int")) \
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(1, parts[other]) - 1)))) \
             .groupBy("query", "point")
 

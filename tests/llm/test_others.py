@@ -34,6 +34,21 @@ def test_exact_top_k(spark, scale, monkeypatch):
     assert exact_search.exact_top_k(asked, rows.where("point_id < 0"), 7).count() == 0
 
 
+def test_exact_search_over_many_partitions(spark, monkeypatch):
+    """Blocks of queries and points meet although every shuffle partition stays apart."""
+    monkeypatch.setattr(exact_search, "POINT_BLOCK", 10)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 4)
+    points = spark.createDataFrame([(i, [i]) for i in range(100)], "point_id long, vector array<long>")
+    asked = points.where("point_id % 10 = 1").withColumnRenamed("point_id", "query_id")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        got = {(r.query_id, r.rank, r.vec_id) for r in exact_search.exact_top_k(asked, points, 2).collect()}
+    finally:
+        spark.conf.set(merging, "true")
+    assert got == {(q, rank, 100 - rank) for q in range(1, 100, 10) for rank in (1, 2)}
+
+
 def test_repeated_rows_in_exact_search(spark):
     """A query given twice gets its best points once; a point given twice fills two ranks."""
     points = spark.createDataFrame([(1, [3]), (2, [2]), (2, [2]), (3, [1]), (4, [0])], "point_id long, vector array<long>")
