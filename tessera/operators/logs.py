@@ -8,6 +8,7 @@ counts, and orders by event time rather than arrival.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -127,13 +128,21 @@ def latency_quantiles(log: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.
 
 
 def active_threads(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct threads (HyperLogLog++) and exact calls per project and month."""
+    """Approximate distinct threads (HyperLogLog sketches) and exact calls per project and month.
+
+    Sketches start small and grow with what they hold.  Calls are counted apart, so that
+    there is one sketch per project and month and not one per call.
+    """
     tid = trim_ws(F.col("thread_id"))
-    calls = log.where(F.col("created_at").isNotNull() & F.col("thread_id").isNotNull()
-                      & (tid != ""))
-    return calls.groupBy("project_id", F.trunc(F.to_date("created_at"), "month").alias("month")) \
-        .agg(F.approx_count_distinct(tid, rsd).alias("threads"),
-             F.count_distinct("id").alias("calls"))
+    calls = log.where(F.col("created_at").isNotNull() & F.col("thread_id").isNotNull() & (tid != "")) \
+        .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
+    threads = calls.groupBy("project_id", "month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(tid, registers)).alias("threads"))
+    counts = calls.select("project_id", "month", "id").distinct().groupBy("project_id", "month") \
+        .agg(F.count("id").alias("calls"))
+    return threads.unionByName(counts, allowMissingColumns=True).groupBy("project_id", "month") \
+        .agg(F.max("threads").alias("threads"), F.max("calls").alias("calls"))
 
 
 def latest_status(log: DataFrame, key: str, status: str, wanted: str,
