@@ -1,11 +1,11 @@
 """Indexing and retrieval over a vector index kept as a table.
 
 Every retrieval takes a table of questions and is scoped by project.  Exact
-top-k similarity is a blocked join: questions and index points are hashed
-into blocks of bounded size per project, only block pairs meet, each pair is
-scored with one matrix product inside a task and keeps its best ``k`` per
+top-k similarity is a blocked join: a project's questions are hashed into
+blocks of bounded size, and its index points stream past each block in a task.
+Matrix products score them part by part, each part keeps its best ``k`` per
 question, and a final per-question ranking merges the survivors.  No row
-pair is ever materialised, a hot project simply yields more block pairs, and
+pair is ever materialised, a hot project simply yields more blocks, and
 the vectors never pass through the driver.
 """
 
@@ -23,6 +23,11 @@ from tessera.functions.text import collapse_spaces
 
 DIMENSIONS = 64
 RANK_DECIMALS = 12
+BLOCK_ROWS = 8192
+PAIRS_AT_ONCE = 2 ** 21
+
+Arrays = dict[str, np.ndarray]
+Select = Callable[[Arrays, Arrays], tuple[np.ndarray, np.ndarray, Arrays]]
 
 
 def valid_vector(c: Column, dims: int = DIMENSIONS) -> Column:
@@ -30,100 +35,113 @@ def valid_vector(c: Column, dims: int = DIMENSIONS) -> Column:
     return c.isNotNull() & (F.size(c) == dims) & F.exists(c, lambda x: x != 0)
 
 
-def normalized(c: Column) -> Column:
-    """The vector scaled to unit length, in double precision."""
-    d = F.transform(c, lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(d, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(d, lambda x: x / norm)
-
-
 def similarity_score(dot: Column) -> Column:
     """Cosine rescaled to [0, 1]: (cosine + 1) / 2."""
     return (dot + F.lit(1.0)) / F.lit(2.0)
 
 
-def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int,
-              by: str | None = None) -> DataFrame:
+def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int, by: str | None = None) -> DataFrame:
     group = F.col(by).cast("string") if by else F.lit("")
     return df.where(valid_vector(F.col(vec_col), dims)).select(
-        F.col(id_col).alias("id"), "project_id", group.alias("__grp"),
-        normalized(F.col(vec_col)).alias("vec"))
+        F.col(id_col).alias("id"), "project_id", group.alias("__grp"), F.col(vec_col).alias("vec"))
 
 
-def _blocked(df: DataFrame, block_rows: int, payload: str,
-             keys: tuple[str, ...] = ("project_id",)) -> tuple[DataFrame, DataFrame]:
-    """Group rows into blocks of about ``block_rows`` per ``keys`` value.
+def _gathered(questions: DataFrame, points: DataFrame, block_rows: int) -> DataFrame:
+    """Blocks of about ``block_rows`` questions, each followed by all points of its project.
 
-    The number of blocks of a key is derived from its row count (one small
-    aggregate with a row per key), and rows are spread over its blocks by a
-    hash of their id, so block sizes stay bounded however large a project is.
-    Returns (blocks, blocks per key).
+    Questions are spread over their project's blocks by a hash of their id, and points are
+    copied once per block.  In a partition, a block's rows stand together: first its
+    questions, then the points, by group and id.  Ids travel as text.
+    """
+    payload = [c for c in ("vec", "code") if c in points.columns]
+    key = F.col("id").cast("string")
+    blocks = questions.groupBy("project_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("nb"))
+    asked = questions.join(blocks, "project_id").select(
+        "project_id", F.pmod(F.xxhash64(key), F.col("nb")).alias("block"), F.lit(False).alias("is_point"),
+        F.lit("").alias("__grp"), F.lit(None).cast(points.schema["id"].dataType).alias("place"), key.alias("key"), *payload)
+    met = points.where(F.col("__grp").isNotNull()).join(blocks, "project_id").select(
+        "project_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb") - 1)).alias("block"),
+        F.lit(True).alias("is_point"), "__grp", F.col("id").alias("place"), key.alias("key"), *payload)
+    return asked.unionByName(met).repartition("project_id", "block") \
+        .sortWithinPartitions("project_id", "block", "is_point", "__grp", "place").drop("place")
+
+
+def _runs(batches: Iterator[pd.DataFrame], point_rows: int) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Neighbouring rows of one block, side and group; points at most about ``point_rows`` at a time."""
+    key, held, size = None, [], 0
+    for batch in batches:
+        for new, rows in batch.groupby(["project_id", "block", "is_point", "__grp"], sort=False):
+            if held and (new != key or (key[2] and size >= point_rows)):
+                yield key, pd.concat(held)
+                held, size = [], 0
+            key, size = new, size + len(rows)
+            held.append(rows)
+    if held:
+        yield key, pd.concat(held)
+
+
+def _arrays(rows: pd.DataFrame) -> Arrays:
+    """Vectors scaled to unit length in double precision, and sign codes if there are any."""
+    vectors = np.stack(rows["vec"].to_list()).astype(np.float64)
+    out = {"vec": vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))}
+    if "code" in rows:
+        out["code"] = np.stack(rows["code"].to_list()).astype(np.int64).view(np.uint64)
+    return out
+
+
+def _smallest(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` smallest keys of each row; ties go to the earlier column."""
+    if keys.shape[1] > k:
+        row, col = np.nonzero(keys <= np.partition(keys, k - 1, axis=1)[:, k - 1:k])
+    else:
+        row, col = (i.reshape(-1) for i in np.indices(keys.shape))
+    order = np.lexsort((col, keys[row, col], row))
+    row, col = row[order], col[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[best], col[best]
+
+
+def _search(select: Select, point_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Apply ``select`` to the vectors of some questions and of points they meet.
+
+    It returns the rows and columns of the pairs to keep and their values by name.  Points come
+    in the order of their ids, and only a limited number of pairs is compared at once.
     """
-    counts = df.groupBy(*keys).agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).alias("nb"))
-    with_block = df.join(counts, list(keys)) \
-        .withColumn("block", F.pmod(F.xxhash64(F.col("id").cast("string")), F.col("nb")))
-    blocks = with_block.groupBy(*keys, "block").agg(
-        F.collect_list("id").alias("ids"), F.collect_list(payload).alias("data"))
-    return blocks, counts
-
-
-def _stable_top(scores: np.ndarray, keys: np.ndarray, k: int, descending: bool) -> np.ndarray:
-    """Indices of the best ``k`` entries per row, ties broken by ``keys`` ascending."""
-    order = np.argsort(keys, kind="stable")
-    s = scores[:, order]
-    rank = np.argsort(-s if descending else s, axis=1, kind="stable")[:, :k]
-    return order[rank]
-
-
-def _score_pairs(k: int, q_type: str, p_type: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for grp, q_ids, q_vecs, p_ids, p_vecs in zip(batch["__grp"], batch["q_ids"],
-                                                        batch["q_data"], batch["p_ids"],
-                                                        batch["p_data"]):
-                q = np.stack(q_vecs)
-                p = np.stack(p_vecs)
-                pid = np.asarray(p_ids)
-                raw = q @ p.T
-                ranked = np.round(raw, RANK_DECIMALS)
-                top = _stable_top(ranked, pid, min(k, len(pid)), descending=True)
-                rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
-                cols = top.reshape(-1)
-                out.append(pd.DataFrame({"__grp": grp, "question_id": np.asarray(q_ids)[rows],
-                                         "point_id": pid[cols],
-                                         "dot": raw[rows, cols]}))
-            yield pd.concat(out) if out else pd.DataFrame(
-                {"__grp": [], "question_id": [], "point_id": [], "dot": []})
+        block = None
+        for (project, number, is_point, group), rows in _runs(batches, point_rows):
+            if not is_point:
+                block, ids, asked = (project, number), rows["key"].to_numpy(), _arrays(rows)
+            elif block == (project, number):
+                point_ids, met = rows["key"].to_numpy(), _arrays(rows)
+                step = max(1, min(1024, PAIRS_AT_ONCE // len(rows)))
+                for start in range(0, len(ids), step):
+                    row, col, values = select({n: a[start:start + step] for n, a in asked.items()}, met)
+                    yield pd.DataFrame({"__grp": group, "question_id": ids[start + row], "point_id": point_ids[col], **values})
     return run
 
 
-def _pairs(questions: DataFrame, points: DataFrame, block_rows: int, payload: str) -> DataFrame:
-    """Every (question block, point block) pair of each project and point
-    group, one row per pair.
+def _candidates(questions: DataFrame, points: DataFrame, select: Select, block_rows: int, values: str) -> DataFrame:
+    """(__grp, question_id, point_id) and ``values`` of the pairs that ``select`` keeps."""
+    found = _gathered(questions, points, block_rows).mapInPandas(
+        _search(select, block_rows), f"__grp string, question_id string, point_id string, {values}")
+    return found.withColumns({f"{side}_id": F.col(f"{side}_id").cast(df.schema["id"].dataType)
+                              for side, df in (("question", questions), ("point", points))})
 
-    Each block is copied once per block id of the other side and the two are
-    joined on (project, group, question block, point block), a key that is
-    unique per pair, so a hot project spreads over as many join keys as it
-    has block pairs instead of meeting in one partition.
-    """
-    qb, q_counts = _blocked(questions.drop("__grp"), block_rows, payload)
-    pb, p_counts = _blocked(points, block_rows, payload, ("project_id", "__grp"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb").cast("long") - 1))
-    q_rep = qb.join(p_counts, "project_id").select(
-        "project_id", "__grp", F.col("block").alias("qb"), others.alias("pb"),
-        F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    p_rep = pb.join(q_counts, "project_id").select(
-        "project_id", "__grp", F.col("block").alias("pb"), others.alias("qb"),
-        F.col("ids").alias("p_ids"), F.col("data").alias("p_data"))
-    return q_rep.join(p_rep, ["project_id", "__grp", "qb", "pb"])
+
+def _most_similar(k: int) -> Select:
+    """The ``k`` points with the largest dot product."""
+    def select(asked: Arrays, met: Arrays) -> tuple[np.ndarray, np.ndarray, Arrays]:
+        dots = asked["vec"] @ met["vec"].T
+        row, col = _smallest(np.nan_to_num(-np.round(dots, RANK_DECIMALS), nan=np.inf), k)
+        return row, col, {"dot": dots[row, col]}
+    return select
 
 
 def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
                      question_id: str = "question_id", point_id: str = "point_id",
                      vector: str = "embedding", dims: int = DIMENSIONS,
-                     block_rows: int = 512, by: str | None = None) -> DataFrame:
+                     block_rows: int = BLOCK_ROWS, by: str | None = None) -> DataFrame:
     """The ``k`` most similar points of each question's project.
 
     ``points`` is already filtered to the wanted collection or metadata; with
@@ -133,15 +151,8 @@ def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
     in double precision; ties go to the smaller point id.  Returns
     (question_id, rank, point_id, score), plus ``by`` when given.
     """
-    q = _prepared(questions, question_id, vector, dims)
-    p = _prepared(points, point_id, vector, dims, by)
-    q_type = dict(q.dtypes)["id"]
-    p_type = dict(p.dtypes)["id"]
-    schema = T.StructType([T.StructField("__grp", T.StringType()),
-                           T.StructField("question_id", T._parse_datatype_string(q_type)),
-                           T.StructField("point_id", T._parse_datatype_string(p_type)),
-                           T.StructField("dot", T.DoubleType())])
-    cand = _pairs(q, p, block_rows, "vec").mapInPandas(_score_pairs(k, q_type, p_type), schema)
+    cand = _candidates(_prepared(questions, question_id, vector, dims), _prepared(points, point_id, vector, dims, by),
+                       _most_similar(k), block_rows, "dot double")
     ranked = rank_candidates(cand.withColumn("score", similarity_score(F.col("dot"))), k)
     if by:
         return ranked.withColumnRenamed("__grp", by)
@@ -183,55 +194,32 @@ def sign_code(c: Column, dims: int = DIMENSIONS) -> Column:
     return F.array(*words)
 
 
-def _hamming_pairs(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for grp, q_ids, q_codes, p_ids, p_codes in zip(batch["__grp"], batch["q_ids"],
-                                                          batch["q_data"], batch["p_ids"],
-                                                          batch["p_data"]):
-                q = np.stack(q_codes).astype(np.int64).view(np.uint64)
-                p = np.stack(p_codes).astype(np.int64).view(np.uint64)
-                pid = np.asarray(p_ids)
-                dist = np.bitwise_count(q[:, None, :] ^ p[None, :, :]).sum(axis=2)
-                top = _stable_top(dist, pid, min(k, len(pid)), descending=False)
-                rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
-                cols = top.reshape(-1)
-                out.append(pd.DataFrame({"__grp": grp, "question_id": np.asarray(q_ids)[rows],
-                                         "point_id": pid[cols],
-                                         "hamming": dist[rows, cols].astype(np.int64)}))
-            yield pd.concat(out) if out else pd.DataFrame(
-                {"__grp": [], "question_id": [], "point_id": [], "hamming": []})
-    return run
+def _nearest_codes(k: int) -> Select:
+    """The ``k`` points whose codes differ in the fewest bits, with the exact dot products of these alone."""
+    def select(asked: Arrays, met: Arrays) -> tuple[np.ndarray, np.ndarray, Arrays]:
+        bits = np.bitwise_count(asked["code"][:, None, :] ^ met["code"][None, :, :]).sum(axis=2, dtype=np.int32)
+        row, col = _smallest(bits, k)
+        return row, col, {"hamming": bits[row, col].astype(np.int64),
+                          "dot": np.einsum("ij,ij->i", asked["vec"][row], met["vec"][col])}
+    return select
 
 
 def quantized_top_k(questions: DataFrame, points: DataFrame, k: int = 10, oversample: int = 3,
                     question_id: str = "question_id", point_id: str = "point_id",
                     vector: str = "embedding", dims: int = DIMENSIONS,
-                    block_rows: int = 2048) -> DataFrame:
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate top-k: shortlist ``oversample * k`` points per question by the
     Hamming distance of sign codes, then rescore the shortlist exactly.
 
-    The blocked pass carries one long per 64 dimensions instead of the
-    vectors; only the shortlist meets the full vectors again.
+    Vectors travel with their codes, once per block of questions, so a block's
+    shortlist is rescored where it is found and no vector is copied per pair.
     """
-    q = _prepared(questions, question_id, vector, dims)
-    p = _prepared(points, point_id, vector, dims)
-    qc = q.select("id", "project_id", "__grp", sign_code(F.col("vec"), dims).alias("code"))
-    pc = p.select("id", "project_id", "__grp", sign_code(F.col("vec"), dims).alias("code"))
-    schema = T.StructType([T.StructField("__grp", T.StringType()),
-                           T.StructField("question_id", T._parse_datatype_string(dict(q.dtypes)["id"])),
-                           T.StructField("point_id", T._parse_datatype_string(dict(p.dtypes)["id"])),
-                           T.StructField("hamming", T.LongType())])
-    short = _pairs(qc, pc, block_rows, "code").mapInPandas(_hamming_pairs(k * oversample), schema)
+    q, p = (_prepared(df, key, vector, dims).withColumn("code", sign_code(F.col("vec"), dims))
+            for df, key in ((questions, question_id), (points, point_id)))
+    short = _candidates(q, p, _nearest_codes(k * oversample), block_rows, "hamming long, dot double")
     w = Window.partitionBy("question_id", "__grp").orderBy("hamming", "point_id")
     short = short.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k * oversample)
-    qv = q.select(F.col("id").alias("question_id"), F.col("vec").alias("qv"))
-    pv = p.select(F.col("id").alias("point_id"), F.col("vec").alias("pv"))
-    dot = F.aggregate(F.zip_with("qv", "pv", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    scored = short.join(qv, "question_id").join(pv, "point_id") \
-        .withColumn("score", similarity_score(dot))
-    return rank_candidates(scored, k).drop("__grp")
+    return rank_candidates(short.withColumn("score", similarity_score(F.col("dot"))), k).drop("__grp")
 
 
 def score_filter(hits: DataFrame, threshold: float, max_size: int = 10,

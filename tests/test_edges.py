@@ -155,6 +155,20 @@ def test_map_enum_and_spine(spark):
     assert semantic.date_spine(spark, dt.date(2024, 2, 2), dt.date(2024, 1, 1)).count() == 0
 
 
+def test_block_size_does_not_change_a_search(spark):
+    """Numeric ids, many equal vectors and projects without questions or points."""
+    rng = random.Random(3)
+    base = [[rng.uniform(-1, 1) for _ in range(64)] for _ in range(12)]
+    p = spark.createDataFrame([(2 ** 60 + i, i % 3, base[i % 12]) for i in range(400)],
+                              "point_id long, project_id long, embedding array<float>")
+    q = spark.createDataFrame([(2 ** 60 + i, i % 2 * 5, [rng.uniform(-1, 1) for _ in range(64)]) for i in range(50)],
+                              "question_id long, project_id int, embedding array<double>")
+    for search in (retrieval.similarity_top_k, retrieval.quantized_top_k):
+        small, large = (sorted(map(tuple, search(q, p, 5, block_rows=n).select("question_id", "rank", "point_id").collect()))
+                        for n in (7, 10000))
+        assert len(small) == 25 * 5 and small == large
+
+
 def test_grouped_similarity_equals_separate_searches(spark):
     from tests.compare import data_dir
     root = data_dir("sf0.01")

@@ -3,6 +3,7 @@ products, and push filters and column pruning into the Parquet scan."""
 
 import importlib
 import inspect
+import re
 
 import pytest
 
@@ -61,3 +62,16 @@ def test_similarity_never_pairs_rows(spark):
     plan = _plan(similarity_top_k(spark, data_dir("sf0.001")))
     assert "MapInPandas" in plan and "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_shortlist_never_meets_the_vectors_again(spark):
+    from tessera.plans.retrieval_queries import quantized_top_k
+    after_search = _plan(quantized_top_k(spark, data_dir("sf0.001"))).split("MapInPandas")[0]
+    assert "Window" in after_search and "Join" not in after_search
+
+
+def test_threads_are_not_sketched_per_call(spark):
+    from tessera.plans.log_queries import active_threads_approx
+    plan = _plan(active_threads_approx(spark, data_dir("sf0.001")))
+    assert re.search(r"keys=\[[^]]*\bid#\d+L?\], functions=\[\]", plan)
+    assert not re.search(r"keys=\[[^]]*\bid#\d+L?\], functions=\[\w", plan)
