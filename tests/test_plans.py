@@ -64,6 +64,12 @@ def test_similarity_never_pairs_rows(spark):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_similarity_streams_single_vectors(spark):
+    from tessera.plans.retrieval_queries import retrieval_hit_rate, similarity_top_k
+    for query in (similarity_top_k, retrieval_hit_rate):
+        assert "collect_list" not in _plan(query(spark, data_dir("sf0.001")))
+
+
 def test_shortlist_never_meets_the_vectors_again(spark):
     from tessera.plans.retrieval_queries import quantized_top_k
     after_search = _plan(quantized_top_k(spark, data_dir("sf0.001"))).split("MapInPandas")[0]
