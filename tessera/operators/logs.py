@@ -8,7 +8,6 @@ counts, and orders by event time rather than arrival.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.scalars import literal, strict_json
 from tessera.functions.text import trim_ws
 
+SKETCHES_PER_TASK = 4096
+
 
 def distinct_calls(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per call: copies of a call are identical rows, so a hash
@@ -128,20 +129,21 @@ def latency_quantiles(log: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.
 
 
 def active_threads(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct threads (HyperLogLog sketches) and exact calls per project and month.
+    """Approximate distinct threads (HyperLogLog++) and exact calls per project and month.
 
-    Sketches start small and grow with what they hold.  Calls are counted apart, so that
-    there is one sketch per project and month and not one per call.
+    A sketch takes kilobytes.  Calls are therefore counted apart, so that no sketch is
+    kept per call, and a task sketches only some of the projects and months.
     """
     tid = trim_ws(F.col("thread_id"))
     calls = log.where(F.col("created_at").isNotNull() & F.col("thread_id").isNotNull() & (tid != "")) \
-        .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
-    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two
-    threads = calls.groupBy("project_id", "month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(tid, registers)).alias("threads"))
-    counts = calls.select("project_id", "month", "id").distinct().groupBy("project_id", "month") \
-        .agg(F.count("id").alias("calls"))
-    return threads.unionByName(counts, allowMissingColumns=True).groupBy("project_id", "month") \
+        .select("project_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "id", tid.alias("thread"))
+    group = ["project_id", "month"]
+    tasks = max(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-calls.select(*group).distinct().count() // SKETCHES_PER_TASK))
+    threads = calls.select(*group, "thread").distinct().repartition(tasks, *group) \
+        .groupBy(*group).agg(F.approx_count_distinct("thread", rsd).alias("threads"))
+    counts = calls.select(*group, "id").distinct().groupBy(*group).agg(F.count("id").alias("calls"))
+    return threads.unionByName(counts, allowMissingColumns=True).groupBy(*group) \
         .agg(F.max("threads").alias("threads"), F.max("calls").alias("calls"))
 
 
