@@ -65,8 +65,8 @@ def test_similarity_never_pairs_rows(spark):
 
 
 def test_similarity_streams_single_vectors(spark):
-    from tessera.plans.retrieval_queries import retrieval_hit_rate, similarity_top_k
-    for query in (similarity_top_k, retrieval_hit_rate):
+    from tessera.plans.retrieval_queries import quantized_recall, retrieval_hit_rate, similarity_top_k
+    for query in (similarity_top_k, retrieval_hit_rate, quantized_recall):
         assert "collect_list" not in _plan(query(spark, data_dir("sf0.001")))
 
 
