@@ -3,15 +3,15 @@
 Every retrieval takes a table of questions and is scoped by project.  Exact
 top-k similarity is a blocked join: a project's questions are hashed into
 blocks of bounded size, and its index points stream past each block in a task.
-Matrix products score them part by part, each part keeps its best ``k`` per
-question, and a final per-question ranking merges the survivors.  No row
-pair is ever materialised, a hot project simply yields more blocks, and
-the vectors never pass through the driver.
+Matrix products score them part by part, and the block keeps the best ``k`` so far
+of each question, so only these leave the task.  No row pair is ever materialised,
+a hot project simply yields more blocks, and the vectors never pass through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,13 @@ from tessera.functions.text import collapse_spaces
 
 DIMENSIONS = 64
 RANK_DECIMALS = 12
-BLOCK_ROWS = 8192
-PAIRS_AT_ONCE = 2 ** 21
+BLOCK_ROWS = 16_384
+POINTS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 2 ** 19
 
 Arrays = dict[str, np.ndarray]
-Select = Callable[[Arrays, Arrays], tuple[np.ndarray, np.ndarray, Arrays]]
+#: Keys of all pairs of some questions and some points; nearer points have smaller ones.
+Distance = Callable[[Arrays, Arrays], np.ndarray]
 
 
 def valid_vector(c: Column, dims: int = DIMENSIONS) -> Column:
@@ -42,7 +44,7 @@ def similarity_score(dot: Column) -> Column:
 
 def _prepared(df: DataFrame, id_col: str, vec_col: str, dims: int, by: str | None = None) -> DataFrame:
     group = F.col(by).cast("string") if by else F.lit("")
-    return df.where(valid_vector(F.col(vec_col), dims)).select(
+    return df.where(valid_vector(F.col(vec_col), dims) & F.col("project_id").isNotNull()).select(
         F.col(id_col).alias("id"), "project_id", group.alias("__grp"), F.col(vec_col).alias("vec"))
 
 
@@ -55,87 +57,140 @@ def _gathered(questions: DataFrame, points: DataFrame, block_rows: int) -> DataF
     """
     payload = [c for c in ("vec", "code") if c in points.columns]
     key = F.col("id").cast("string")
-    blocks = questions.groupBy("project_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("nb"))
-    asked = questions.join(blocks, "project_id").select(
-        "project_id", F.pmod(F.xxhash64(key), F.col("nb")).alias("block"), F.lit(False).alias("is_point"),
+    # Only projects of several blocks are looked up: there is at most one for every ``block_rows`` questions.
+    blocks = F.broadcast(questions.groupBy("project_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("nb"))
+                         .where("nb > 1"))
+    nb = F.coalesce("nb", F.lit(1).cast("long"))
+    asked = questions.join(blocks, "project_id", "left").select(
+        "project_id", F.pmod(F.xxhash64(key), nb).alias("block"), F.lit(False).alias("is_point"),
         F.lit("").alias("__grp"), F.lit(None).cast(points.schema["id"].dataType).alias("place"), key.alias("key"), *payload)
-    met = points.where(F.col("__grp").isNotNull()).join(blocks, "project_id").select(
-        "project_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb") - 1)).alias("block"),
+    met = points.where(F.col("__grp").isNotNull()).join(blocks, "project_id", "left").select(
+        "project_id", F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)).alias("block"),
         F.lit(True).alias("is_point"), "__grp", F.col("id").alias("place"), key.alias("key"), *payload)
     return asked.unionByName(met).repartition("project_id", "block") \
         .sortWithinPartitions("project_id", "block", "is_point", "__grp", "place").drop("place")
 
 
-def _runs(batches: Iterator[pd.DataFrame], point_rows: int) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Neighbouring rows of one block, side and group; points at most about ``point_rows`` at a time."""
+def _runs(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Neighbouring rows of one block, side and group; points at most ``most`` at a time."""
     key, held, size = None, [], 0
     for batch in batches:
-        for new, rows in batch.groupby(["project_id", "block", "is_point", "__grp"], sort=False):
-            if held and (new != key or (key[2] and size >= point_rows)):
-                yield key, pd.concat(held)
-                held, size = [], 0
-            key, size = new, size + len(rows)
-            held.append(rows)
+        columns = [batch[c].to_numpy() for c in ("project_id", "block", "is_point", "__grp")]
+        changes = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            while start < end:
+                new = tuple(c[start] for c in columns)
+                if held and (new != key or (key[2] and size >= most)):
+                    yield key, pd.concat(held)
+                    held, size = [], 0
+                rows = min(end - start, most - size) if new[2] else end - start
+                held.append(batch.iloc[start:start + rows])
+                key, size, start = new, size + rows, start + rows
     if held:
         yield key, pd.concat(held)
 
 
 def _arrays(rows: pd.DataFrame) -> Arrays:
-    """Vectors scaled to unit length in double precision, and sign codes if there are any."""
-    vectors = np.stack(rows["vec"].to_list()).astype(np.float64)
-    out = {"vec": vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))}
-    if "code" in rows:
-        out["code"] = np.stack(rows["code"].to_list()).astype(np.int64).view(np.uint64)
-    return out
-
-
-def _smallest(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` smallest keys of each row; ties go to the earlier column."""
-    if keys.shape[1] > k:
-        row, col = np.nonzero(keys <= np.partition(keys, k - 1, axis=1)[:, k - 1:k])
-    else:
-        row, col = (i.reshape(-1) for i in np.indices(keys.shape))
-    order = np.lexsort((col, keys[row, col], row))
-    row, col = row[order], col[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[best], col[best]
+    """Vectors, and sign codes if there are any, one in each row."""
+    return {c: np.stack(rows[c].to_list()) for c in ("vec", "code") if c in rows}
+
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to unit length in double precision."""
+    vectors = vectors.astype(np.float64)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
-def _search(select: Select, point_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Apply ``select`` to the vectors of some questions and of points they meet.
 
-    It returns the rows and columns of the pairs to keep and their values by name.  Points come
-    in the order of their ids, and only a limited number of pairs is compared at once.
+def _smallest(keys: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` smallest keys of each row, in order; ties go to the earlier column."""
+    row, col = np.nonzero(keys <= np.partition(keys, k - 1, axis=1)[:, k - 1:k])
+    order = np.lexsort((col, keys[row, col], row))
+    row, col = row[order], col[order]
+    return col[np.arange(len(row)) - np.searchsorted(row, row) < k].reshape(-1, k)
+
+
+def _first(k: int, owner: np.ndarray, *by: np.ndarray) -> np.ndarray:
+    """Positions of the first ``k`` entries of each owner in the order of ``by``."""
+    order = np.lexsort((*by[::-1], owner))
+    owner = owner[order]
+    return order[np.arange(len(owner)) - np.searchsorted(owner, owner) < k]
+
+
+class _Nearest:
+    """The points with the smallest keys so far for each question of a block, within one group of points."""
+
+    def __init__(self, asked: Arrays, distance: Distance, most: int) -> None:
+        self.asked, self.distance, self.most, self.seen = asked, distance, most, 0
+        shape = len(asked["vec"]), most
+        self.key, self.dot = np.full(shape, np.inf), np.zeros(shape)
+        self.place, self.point = np.zeros(shape, np.int64), np.full(shape, None, object)
+
+    def meet(self, points: np.ndarray, met: Arrays) -> None:
+        """Compare all questions with some more points, which come in the order of their ids."""
+        met = met | {"vec": _unit(met["vec"])}
+        step = max(1, min(1024, PAIRS_AT_ONCE // len(points)))
+        for start in range(0, len(self.key), step):
+            part = slice(start, start + step)
+            asked = {n: a[part] for n, a in self.asked.items()}
+            asked["vec"] = _unit(asked["vec"])
+            keys = np.concatenate([self.key[part], self.distance(asked, met)], axis=1)
+            best = _smallest(keys, self.most)
+            row, rank = np.nonzero(best >= self.most)
+            col, before = best[row, rank] - self.most, np.minimum(best, self.most - 1)
+            self.key[part] = np.take_along_axis(keys, best, 1)
+            for held, new in ((self.dot, np.einsum("ij,ij->i", asked["vec"][row], met["vec"][col])),
+                              (self.place, self.seen + col), (self.point, points[col])):
+                kept = np.take_along_axis(held[part], before, 1)
+                kept[row, rank] = new
+                held[part] = kept
+        self.seen += len(points)
+
+    def best(self, questions: np.ndarray, k: int) -> pd.DataFrame:
+        """Question, point and dot product of the ``k`` most similar among those held; equal ids are one question."""
+        row, rank = np.nonzero(self.key < np.inf)
+        key, dot, place = (a[row, rank] for a in (self.key, self.dot, self.place))
+        owner = pd.factorize(questions, use_na_sentinel=False)[0][row]
+        held = _first(self.most, owner, key, place)
+        held = held[_first(k, owner[held], -np.round(dot[held], RANK_DECIMALS), place[held])]
+        return pd.DataFrame({"question_id": questions[row[held]], "point_id": self.point[row[held], rank[held]], "dot": dot[held]})
+
+
+def _search(distance: Distance, most: int, k: int, point_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The ``k`` most similar of the ``most`` nearest points of each question and group.
+
+    A block's points stream past its questions, and only a limited number of pairs is
+    compared at once, so memory does not grow with the number of points.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block = None
-        for (project, number, is_point, group), rows in _runs(batches, point_rows):
+        block = group = nearest = None
+        for (project, number, is_point, name), rows in _runs(batches, point_rows):
+            if nearest and (not is_point or (project, number, name) != (*block, group)):
+                yield nearest.best(questions, k).assign(__grp=group)
+                nearest = None
             if not is_point:
-                block, ids, asked = (project, number), rows["key"].to_numpy(), _arrays(rows)
+                block, questions, asked = (project, number), rows["key"].to_numpy(), _arrays(rows)
             elif block == (project, number):
-                point_ids, met = rows["key"].to_numpy(), _arrays(rows)
-                step = max(1, min(1024, PAIRS_AT_ONCE // len(rows)))
-                for start in range(0, len(ids), step):
-                    row, col, values = select({n: a[start:start + step] for n, a in asked.items()}, met)
-                    yield pd.DataFrame({"__grp": group, "question_id": ids[start + row], "point_id": point_ids[col], **values})
+                group, nearest = name, nearest or _Nearest(asked, distance, most)
+                nearest.meet(rows["key"].to_numpy(), _arrays(rows))
+        if nearest:
+            yield nearest.best(questions, k).assign(__grp=group)
     return run
 
 
-def _candidates(questions: DataFrame, points: DataFrame, select: Select, block_rows: int, values: str) -> DataFrame:
-    """(__grp, question_id, point_id) and ``values`` of the pairs that ``select`` keeps."""
+def _candidates(questions: DataFrame, points: DataFrame, distance: Distance, most: int, k: int, block_rows: int) -> DataFrame:
+    """(__grp, question_id, point_id, score) of the ``k`` most similar among the ``most`` nearest points."""
     found = _gathered(questions, points, block_rows).mapInPandas(
-        _search(select, block_rows), f"__grp string, question_id string, point_id string, {values}")
-    return found.withColumns({f"{side}_id": F.col(f"{side}_id").cast(df.schema["id"].dataType)
-                              for side, df in (("question", questions), ("point", points))})
+        _search(distance, most, k, min(block_rows, POINTS_AT_ONCE)), "__grp string, question_id string, point_id string, dot double")
+    ids = [F.col(f"{side}_id").cast(df.schema["id"].dataType).alias(f"{side}_id")
+           for side, df in (("question", questions), ("point", points))]
+    return found.select("__grp", *ids, similarity_score(F.col("dot")).alias("score"))
 
 
-def _most_similar(k: int) -> Select:
-    """The ``k`` points with the largest dot product."""
-    def select(asked: Arrays, met: Arrays) -> tuple[np.ndarray, np.ndarray, Arrays]:
-        dots = asked["vec"] @ met["vec"].T
-        row, col = _smallest(np.nan_to_num(-np.round(dots, RANK_DECIMALS), nan=np.inf), k)
-        return row, col, {"dot": dots[row, col]}
-    return select
+def _angle(asked: Arrays, met: Arrays) -> np.ndarray:
+    """Smaller for a larger dot product."""
+    keys = asked["vec"] @ met["vec"].T
+    np.negative(np.round(keys, RANK_DECIMALS, out=keys), out=keys)
+    return np.nan_to_num(keys, copy=False, nan=np.finfo(np.float64).max)
 
 
 def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
@@ -152,24 +207,22 @@ def similarity_top_k(questions: DataFrame, points: DataFrame, k: int = 10,
     (question_id, rank, point_id, score), plus ``by`` when given.
     """
     cand = _candidates(_prepared(questions, question_id, vector, dims), _prepared(points, point_id, vector, dims, by),
-                       _most_similar(k), block_rows, "dot double")
-    ranked = rank_candidates(cand.withColumn("score", similarity_score(F.col("dot"))), k)
+                       _angle, k, k, block_rows)
     if by:
-        return ranked.withColumnRenamed("__grp", by)
-    return ranked.drop("__grp")
+        return rank_candidates(cand, k, "__grp").withColumnRenamed("__grp", by)
+    return rank_candidates(cand.drop("__grp"), k)
 
 
-def rank_candidates(cand: DataFrame, k: int) -> DataFrame:
-    """Keep each question's best ``k`` by score (ties by point id) with a rank,
-    per point group.
+def rank_candidates(cand: DataFrame, k: int, *by: str) -> DataFrame:
+    """Keep each question's best ``k`` by score (ties by point id) with a rank, per value of ``by``.
 
     The filter on ``row_number`` lets Spark keep at most ``k`` rows per
     question in each partition before the shuffle.
     """
-    w = Window.partitionBy("question_id", "__grp").orderBy(
+    w = Window.partitionBy("question_id", *by).orderBy(
         F.round("score", RANK_DECIMALS).desc(), F.col("point_id").asc())
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("__grp", "question_id", F.col("rank").cast("int"), "point_id", "score")
+        .select(*by, "question_id", F.col("rank").cast("int"), "point_id", "score")
 
 
 def _bit(position: int) -> int:
@@ -194,14 +247,12 @@ def sign_code(c: Column, dims: int = DIMENSIONS) -> Column:
     return F.array(*words)
 
 
-def _nearest_codes(k: int) -> Select:
-    """The ``k`` points whose codes differ in the fewest bits, with the exact dot products of these alone."""
-    def select(asked: Arrays, met: Arrays) -> tuple[np.ndarray, np.ndarray, Arrays]:
-        bits = np.bitwise_count(asked["code"][:, None, :] ^ met["code"][None, :, :]).sum(axis=2, dtype=np.int32)
-        row, col = _smallest(bits, k)
-        return row, col, {"hamming": bits[row, col].astype(np.int64),
-                          "dot": np.einsum("ij,ij->i", asked["vec"][row], met["vec"][col])}
-    return select
+def _differing_bits(asked: Arrays, met: Arrays) -> np.ndarray:
+    """Hamming distance of sign codes."""
+    bits = np.zeros((len(asked["code"]), len(met["code"])), np.int32)
+    for own, other in zip(asked["code"].T.view(np.uint64), met["code"].T.view(np.uint64), strict=True):
+        bits += np.bitwise_count(own[:, None] ^ other[None, :])
+    return bits
 
 
 def quantized_top_k(questions: DataFrame, points: DataFrame, k: int = 10, oversample: int = 3,
@@ -216,10 +267,8 @@ def quantized_top_k(questions: DataFrame, points: DataFrame, k: int = 10, oversa
     """
     q, p = (_prepared(df, key, vector, dims).withColumn("code", sign_code(F.col("vec"), dims))
             for df, key in ((questions, question_id), (points, point_id)))
-    short = _candidates(q, p, _nearest_codes(k * oversample), block_rows, "hamming long, dot double")
-    w = Window.partitionBy("question_id", "__grp").orderBy("hamming", "point_id")
-    short = short.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k * oversample)
-    return rank_candidates(short.withColumn("score", similarity_score(F.col("dot"))), k).drop("__grp")
+    cand = _candidates(q, p, _differing_bits, k * oversample, k, block_rows)
+    return rank_candidates(cand.drop("__grp"), k)
 
 
 def score_filter(hits: DataFrame, threshold: float, max_size: int = 10,

@@ -184,3 +184,24 @@ def test_grouped_similarity_equals_separate_searches(spark):
         one = retrieval.similarity_top_k(questions, points.where(F.col("collection") == c), 10)
         want += [(c, r.question_id, r.rank, r.point_id) for r in one.collect()]
     assert got == sorted(want)
+
+
+def test_only_the_best_points_leave_a_block():
+    """However many parts its points come in, a block returns k rows per question, from few points at a time."""
+    import numpy as np
+    import pandas as pd
+    rng, sizes = np.random.default_rng(5), []
+    rows = lambda names, is_point: pd.DataFrame({"project_id": 1, "block": 0, "is_point": is_point, "__grp": "", "key": names,
+                                                 "vec": list(rng.normal(size=(len(names), 64)).astype(np.float32))})
+    asked, points = rows([f"q{i}" for i in range(9)], False), rows([f"p{i:03d}" for i in range(500)], True)
+
+    def distance(asked, met):
+        sizes.append(len(met["vec"]))
+        return retrieval._angle(asked, met)
+    batches = iter([asked, points[:130], points[130:]])
+    found = pd.concat(retrieval._search(distance, 4, 4, 100)(batches))
+    unit = lambda x: (v := np.stack(x["vec"]).astype(float)) / np.linalg.norm(v, axis=1, keepdims=True)
+    best = np.argsort(-unit(asked) @ unit(points).T, axis=1)[:, :4]
+    assert list(zip(found["question_id"], found["point_id"], strict=True)) == \
+        [(f"q{i}", f"p{j:03d}") for i, row in enumerate(best) for j in row]
+    assert max(sizes) == 100
