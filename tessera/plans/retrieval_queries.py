@@ -161,11 +161,13 @@ def quantized_recall(spark: SparkSession, root: str, collection: str = "sql_pair
     mean recall over questions, the worst question's recall, and question count."""
     questions, points = _inputs(spark, root)
     pts = points.where(F.col("collection") == collection)
-    exact = rt.similarity_top_k(questions, pts, k).select("question_id", "point_id")
-    approx = rt.quantized_top_k(questions, pts, k, 3).select("question_id", "point_id") \
-        .withColumn("__hit", F.lit(1))
-    per_q = exact.join(approx, ["question_id", "point_id"], "left").groupBy("question_id").agg(
-        (F.count("__hit") / F.count(F.lit(1))).alias("recall"))
+    # One row per question on each side: both searches already leave a question's hits in one place.
+    exact, approx = (hits.groupBy("question_id").agg(F.collect_list("point_id").alias(name)) for name, hits in (
+        ("exact", rt.similarity_top_k(questions, pts, k)), ("approx", rt.quantized_top_k(questions, pts, k, 3))))
+    times = F.transform("exact", lambda point: F.size(F.filter("approx", lambda x: x == point)))
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+    per_q = exact.join(approx, "question_id").select("question_id", (
+        total(times) / total(F.transform(times, lambda n: F.greatest(n, F.lit(1))))).alias("recall"))
     per_q = per_q.join(questions.select("question_id", "project_id"), "question_id")
     return per_q.groupBy("project_id").agg(F.avg("recall").alias("mean_recall"),
                                            F.min("recall").alias("min_recall"),

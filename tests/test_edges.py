@@ -205,3 +205,24 @@ def test_only_the_best_points_leave_a_block():
     assert list(zip(found["question_id"], found["point_id"], strict=True)) == \
         [(f"q{i}", f"p{j:03d}") for i, row in enumerate(best) for j in row]
     assert max(sizes) == 100
+
+
+def test_recall_of_the_quantized_search(spark, tmp_path):
+    """Hits are compared per question without dealing out both result lists again by question and point."""
+    from tessera.plans.retrieval_queries import quantized_recall
+    rng = random.Random(11)
+    vector = lambda: [rng.uniform(-1, 1) for _ in range(64)]
+    q = spark.createDataFrame([(i, i % 2, vector()) for i in range(20)], "question_id long, project_id long, embedding array<float>")
+    p = spark.createDataFrame([(f"p{i}", i % 2, "sql_pairs", vector()) for i in range(300)],
+                              "point_id string, project_id long, collection string, embedding array<float>")
+    q.write.parquet(f"{tmp_path}/asked_questions.parquet")
+    p.write.parquet(f"{tmp_path}/index_points.parquet")
+    exact, approx = ({(r.question_id, r.point_id) for r in search(q, p, 10).collect()}
+                     for search in (retrieval.similarity_top_k, retrieval.quantized_top_k))
+    recall = quantized_recall(spark, str(tmp_path))
+    for row in recall.collect():
+        each = [sum(hit in approx for hit in exact if hit[0] == i) / 10 for i in range(20) if i % 2 == row.project_id]
+        assert (round(row.mean_recall, 9), row.min_recall, row.questions) == (round(sum(each) / 10, 9), min(each), 10)
+    plan = recall._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(question_id" in plan and not [
+        line for line in plan.splitlines() if "hashpartitioning(question_id" in line and "point_id" in line.split("hashpartitioning(")[1].split(")")[0]]
