@@ -43,10 +43,11 @@ def render_prompt(template: str, fields: Mapping[str, Column | str]) -> Column:
 
 
 def generate(rows: DataFrame, prompt: Column, model: Model, batch: int = 16,
-             out: str = "reply") -> DataFrame:
+             out: str = "reply", keep: Sequence[str] | None = None) -> DataFrame:
     """Add the model's reply to every row's prompt, ``batch`` prompts per call.
 
     The rows are written with their replies, so that nothing downstream asks again.
+    With ``keep``, only these columns are written beside the reply.
     """
     @F.pandas_udf(T.StringType())
     def _call(it: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -57,7 +58,8 @@ def generate(rows: DataFrame, prompt: Column, model: Model, batch: int = 16,
                 replies.extend(model(values[start:start + batch]))
             yield pd.Series(replies, dtype="object")
 
-    return stage_table(rows.withColumn("prompt", prompt).withColumn(out, _call(F.col("prompt"))), "replies")
+    replied = rows.withColumn("prompt", prompt).withColumn(out, _call(F.col("prompt")))
+    return stage_table(replied if keep is None else replied.select(*keep, out), "replies")
 
 
 def clean_replies(df: DataFrame, reply: str, out: str = "cleaned_sql") -> DataFrame:

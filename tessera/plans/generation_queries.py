@@ -152,19 +152,24 @@ def ask_questions_batch(spark: SparkSession, root: str, model: gen.Model) -> Dat
         .join(pairs.select("point_id", rt.meta_text("sql").alias("sql")), "point_id") \
         .groupBy("question_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(
             F.struct("rank", "sql"))), lambda s: s["sql"]), "\n\n").alias("examples"))
-    instructions = rt.retrieve_instructions(todo, points, hits=of("instructions")
+    # All questions of a project get the same global instructions, so one question of each finds them for the others.
+    first = todo.groupBy("project_id").agg(F.min("question_id").alias("question_id"))
+    instructions = rt.retrieve_instructions(first, points, hits=of("instructions")
                                             .join(todo.select("question_id"), "question_id",
-                                                  "left_semi")) \
-        .groupBy("question_id").agg(F.array_join(F.array_sort(F.collect_set("instruction")), "\n")
-                                    .alias("instructions"))
+                                                  "left_semi"))
+    matched = instructions.where(~F.col("is_default")).groupBy("question_id").agg(F.collect_set("instruction").alias("matched"))
+    shared = instructions.where("is_default").join(first, "question_id").groupBy("project_id") \
+        .agg(F.collect_set("instruction").alias("shared"))
     contexts = schema_index.render_context(todo, rt.retrieve_tables(todo, points, hits=of("table_descriptions")),
                                            stage_table(schema_index.table_definitions(points), "definitions"))
     rows = todo.select("question_id", "project_id", "text") \
         .join(contexts.select("question_id", "context"), "question_id", "left") \
-        .join(examples, "question_id", "left").join(instructions, "question_id", "left")
-    prompt = gen.render_prompt(BATCH_TEMPLATE, {"context": "context", "examples": "examples",
-                                                "instructions": "instructions", "question": "text"})
-    replied = gen.clean_replies(gen.generate(rows.where("context is not null"), prompt, model), "reply")
+        .join(examples, "question_id", "left").join(matched, "question_id", "left").join(shared, "project_id", "left")
+    texts = F.array_union(*(F.coalesce(c, F.array().cast("array<string>")) for c in ("shared", "matched")))
+    prompt = gen.render_prompt(BATCH_TEMPLATE, {"context": "context", "examples": "examples", "question": "text",
+                                                "instructions": F.array_join(F.array_sort(texts), "\n")})
+    replied = gen.clean_replies(gen.generate(rows.where("context is not null"), prompt, model,
+                                             keep=["question_id", "project_id"]), "reply")
     outcomes = gen.resolve_attempts(read_table(spark, root, "sql_attempts"))
     status = F.coalesce("status", F.lit("GENERATED_ONLY"))
     answer = F.when(status.isin("SUCCESS", "GENERATED_ONLY"), F.coalesce("sql", "cleaned_sql"))

@@ -226,3 +226,31 @@ def test_recall_of_the_quantized_search(spark, tmp_path):
     plan = recall._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(question_id" in plan and not [
         line for line in plan.splitlines() if "hashpartitioning(question_id" in line and "point_id" in line.split("hashpartitioning(")[1].split(")")[0]]
+
+
+def test_global_instructions_are_found_once_per_project(spark, tmp_path, monkeypatch):
+    """Every prompt holds them all, but no row is made for each question and instruction."""
+    import json
+
+    from tessera.plans import generation_queries
+    from tests.compare import data_dir
+    one, other = [1.0] + [0.0] * 63, [0.0, 1.0] + [0.0] * 62
+    spark.createDataFrame([(i, 1, "how many orders", one if i else other) for i in range(6)],
+                          "question_id long, project_id long, text string, embedding array<float>") \
+        .write.parquet(f"{tmp_path}/asked_questions.parquet")
+    # Instructions made up for this test.
+    instructions = [(f"i{n}", "instructions", "", {"instruction": text, "instruction_id": str(n), "is_default": n < 3}, one)
+                    for n, text in enumerate(["Be brief", "Use euro", "Round sums", "Count orders once"])]
+    table = [("d", "table_descriptions", "", {"name": "orders"}, one),
+             ("h", "db_schema", json.dumps({"type": "TABLE"}), {"name": "orders", "chunk": 0}, None),
+             ("c", "db_schema", json.dumps({"type": "TABLE_COLUMNS", "columns": "id BIGINT"}), {"name": "orders", "chunk": 1}, None)]
+    spark.createDataFrame([(i, 1, c, content, json.dumps(meta), v) for i, c, content, meta, v in instructions + table],
+                          "point_id string, project_id long, collection string, content string, meta string, embedding array<float>") \
+        .write.parquet(f"{tmp_path}/index_points.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/sql_attempts.parquet").limit(0).write.parquet(f"{tmp_path}/sql_attempts.parquet")
+    found, retrieve = [], retrieval.retrieve_instructions
+    monkeypatch.setattr(retrieval, "retrieve_instructions", lambda *a, **b: found.append(retrieve(*a, **b)) or found[-1])
+    said = lambda prompts: ["|".join(p.split("observe:\n")[1].split("\n\n")[0].split("\n")) for p in prompts]
+    answers = {r.question_id: r.sql for r in generation_queries.ask_questions_batch(spark, str(tmp_path), said).collect()}
+    assert answers == {i: "Be brief|Count orders once|Round sums|Use euro" if i else "Be brief|Round sums|Use euro" for i in range(6)}
+    assert found[0].count() == 3 + 5
