@@ -68,7 +68,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens in training sequences of fixed length."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    return packing.pack_best_fit(packing.tokenized(docs, tokenizer, keep_ids=False, cached_words=CACHED_WORDS))
+    # Written first, so that a task needs one Python worker at a time: each keeps its memory.
+    pieces = stage_table(packing.tokenized(docs, tokenizer, keep_ids=False, cached_words=CACHED_WORDS), "tokens")
+    return packing.pack_best_fit(pieces)
 
 
 STAGES = [
