@@ -162,12 +162,14 @@ def quantized_recall(spark: SparkSession, root: str, collection: str = "sql_pair
     questions, points = _inputs(spark, root)
     pts = points.where(F.col("collection") == collection)
     # One row per question on each side: both searches already leave a question's hits in one place.
-    exact, approx = (hits.groupBy("question_id").agg(F.collect_list("point_id").alias(name)) for name, hits in (
+    exact, approx = (hits.groupBy("question_id", "point_id").agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy("question_id").agg(F.collect_set(F.struct("point_id", "n")).alias(name)) for name, hits in (
         ("exact", rt.similarity_top_k(questions, pts, k)), ("approx", rt.quantized_top_k(questions, pts, k, 3))))
-    times = F.transform("exact", lambda point: F.size(F.filter("approx", lambda x: x == point)))
-    total = lambda counts: F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+    total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+    times = lambda hit: total(F.transform(F.filter("approx", lambda x: x["point_id"] == hit["point_id"]), lambda x: x["n"]))
     per_q = exact.join(approx, "question_id").select("question_id", (
-        total(times) / total(F.transform(times, lambda n: F.greatest(n, F.lit(1))))).alias("recall"))
+        total(F.transform("exact", lambda hit: hit["n"] * times(hit)))
+        / total(F.transform("exact", lambda hit: hit["n"] * F.greatest(times(hit), F.lit(1))))).alias("recall"))
     per_q = per_q.join(questions.select("question_id", "project_id"), "question_id")
     return per_q.groupBy("project_id").agg(F.avg("recall").alias("mean_recall"),
                                            F.min("recall").alias("min_recall"),
