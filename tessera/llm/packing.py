@@ -12,10 +12,12 @@ import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,58 +28,67 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Words whose tokens a task remembers; fewer take less memory and more time.
 CACHED_WORDS = 300_000
+#: Text whose words are looked up at once; one longer text is taken whole.
+TEXT_BYTES = 4_000_000
 
 
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit numbers, by a tokenizer that ignores case.
 
     The tokenizer's own splitting must end a token at white space and between a
-    letter or digit and the punctuation that closes a word.  Each distinct word is
-    then encoded once and remembered; words not met again are forgotten in turn.
+    letter or digit and punctuation after it, and must keep a run of letters whole.
+    The distinct words of many texts are looked up at once.  Each is encoded once
+    and remembered; words not met again are forgotten in turn.
     """
 
-    CLOSED = re.compile(rb"(.*[a-z0-9])([!-/:-@\[-`{-~]+)", re.S)
+    #: Latin, Greek and Cyrillic letters whose lower case is one letter whatever surrounds them.
+    LETTERS = "a-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ"
+    WORD = re.compile(f"[{LETTERS}]+")
+    CLOSED = rf"([0-9{LETTERS}])([!-/:-@\[-`{{-~])"
 
     def __init__(self, path: str, most: int = CACHED_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.most, self.known = most, {}
-        self.earlier: dict[bytes, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        normal, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(self.WORD.match, map(chr, range(ord("a"), ord("ҁ") + 1)))
+        self.spelled = {ord(x): split(normal(x))[0][0] for x in letters}
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _tokens(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known, self.earlier = {}, self.known
-        known, earlier, joined, rest = self.known, self.earlier, [], []
-        tokenize = self.tokenizer.model.tokenize
+        known, earlier, rest = self.known, self.earlier, []
+        tokenize, whole, spelled = self.tokenizer.model.tokenize, self.WORD.fullmatch, self.spelled
         for word in words:
             if word in known:
                 continue
             if word in earlier:
                 known[word] = earlier[word]
-                continue
-            closed = None if word.isalpha() or b"<|" in word else self.CLOSED.fullmatch(word)
-            if closed:
-                joined.append((word, *closed.groups()))
-            for part in joined[-1][1:] if closed else (word,):
-                if part.isalpha():  # ASCII letters: a single word to the tokenizer, in its normal form
-                    if part not in known:
-                        known[part] = array("I", [t.id for t in tokenize(part.decode())]).tobytes()
-                elif part not in known:
-                    rest.append(part)
-        coded = self.tokenizer.encode_batch_fast([x.decode() for x in rest], add_special_tokens=False)
+            elif whole(word):  # a single word to the tokenizer, so only its letters need their normal form
+                known[word] = array("I", [t.id for t in tokenize(word.translate(spelled))]).tobytes()
+            else:
+                rest.append(word)
+        coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         known.update((x, array("I", c.ids).tobytes()) for x, c in zip(rest, coded, strict=True))
-        known.update((word, known[head] + known[tail]) for word, head, tail in joined)
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            raw = text.encode() if text else b""
-            words = (raw if b"<|" in raw else raw.lower()).split()  # the names of special tokens keep their case
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(words)
-                yield b"".join(map(self.known.__getitem__, words))
+        return [known[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+            part = pc.fill_null(texts[start:end], "")
+            plain = pc.replace_substring_regex(pc.ascii_lower(part), self.CLOSED, r"\1 \2")
+            # The names of special tokens keep their case and punctuation.
+            split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(part, "<|"), part, plain))
+            words = split.flatten().dictionary_encode()
+            known = self._tokens(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+            coded = pa.array(known, pa.large_binary()).take(words.indices)
+            ends = np.append(0, np.cumsum(pc.binary_length(coded).to_numpy()))[split.offsets.to_numpy()]
+            ids = memoryview(coded.buffers()[2] or b"")
+            for first, last in pairwise(ends.tolist()):
+                yield bytes(ids[first:last])
 
 
 def tokenized(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT,
@@ -94,7 +105,7 @@ def tokenized(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end:
         coder, last = WordTokens(tokenizer, cached_words), np.array([end], "<u4").tobytes()
         for batch in batches:
             rows, ids = [], []
-            for doc, coded in zip(batch["doc_id"].to_pylist(), coder.encode(x.as_py() for x in batch["text"]), strict=True):
+            for doc, coded in zip(batch["doc_id"].to_pylist(), coder.encode(batch["text"]), strict=True):
                 coded += last
                 for piece, at in enumerate(range(0, len(coded), 4 * most)):
                     part = coded[at:at + 4 * most]

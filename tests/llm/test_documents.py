@@ -4,8 +4,10 @@ import collections
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -170,6 +172,33 @@ def test_packing(spark):
     assert packing.pack_best_fit(pieces.where("doc_id < 0"), 512).count() == 0
 
 
+def token_bytes(tokenizer, texts):
+    return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_words_of_letters_take_the_short_way_to_their_tokens():
+    coder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, coder.tokenizer = coder.tokenizer, mock.Mock(wraps=coder.tokenizer)
+    texts = ["Élan vital, été; naïf.", "ÉLAN Été... Жук ΣΑΣ", "vital"]
+    assert list(coder.encode(pa.array(texts))) == token_bytes(tokenizer, texts)
+    normalised = [w for call in coder.tokenizer.encode_batch_fast.call_args_list for w in call.args[0]]
+    assert sorted(normalised) == [",", ".", "...", ";"]
+
+
+def test_word_tokens_equal_those_of_whole_texts(monkeypatch):
+    """Made-up texts of letters, marks and special tokens, over many parts and with few words remembered."""
+    monkeypatch.setattr(packing, "TEXT_BYTES", 2000)
+    coder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 50)
+    letters, rng = [chr(x) for x in range(0x61, 0x482) if coder.WORD.match(chr(x))], random.Random(7)
+    parts = [*"aAbZ09  \n\t.,'`^~!<|>-_=", "'s", "'RE", "\u0300", "\u0307", "\u0338", "×", "İ", "ς", "\u3000", "\x85", "\x1c",
+             "\0", "日", "½", "🙂", "<|endoftext|>", "<|ENDOFTEXT|>", *rng.sample(letters, 20)]
+    texts = [*ODD, "Hello <|endoftext|> World", *(f"{x} a{x}b {x}. {x}{x}' {x}'s 1{x}. .{x}" for x in letters),
+             *("".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(3000))]
+    assert list(coder.encode(pa.array(texts))) == token_bytes(coder.tokenizer, texts)
+    assert list(coder.encode(pa.array(texts)[5:9])) == token_bytes(coder.tokenizer, texts[5:9])
+    assert list(coder.encode(pa.array([], pa.string()))) == []
+
+
 def test_best_fit_plan_places_every_piece_once():
     rng = random.Random(4)
     for _ in range(50):
